@@ -9,3 +9,12 @@ after a result take ``(spark, data_dir)`` and read the tables they need from
 def table_path(data_dir: str, name: str) -> str:
     """Path of a stored table ``name`` inside ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def stream_path(data_dir: str, name: str) -> str:
+    """A path a file stream source accepts for stored table ``name``.
+
+    A stream source lists a folder; the glob also matches a table stored as
+    a single file.
+    """
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
