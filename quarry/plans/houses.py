@@ -24,6 +24,7 @@ from quarry.operators.extremes import arg_extreme, extreme_value
 from quarry.operators.quantiles import approx_quantiles
 from quarry.operators.rules import first_failure
 from quarry.plans import table_path
+from quarry.session import scratch_path
 from quarry.sources.lines import body_lines, read_line_table, read_text_lines, write_text_lines
 
 FIELD_COUNT = 81
@@ -205,25 +206,34 @@ def price_quantiles(houses: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def run_report_job(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
-    """The whole house job on raw sale files.
+def run_report_job(spark: SparkSession, lines: DataFrame, output_dir: str) -> DataFrame:
+    """The whole house job over a line table.
 
-    Reads every file under ``input_path`` as lines (line 1 of each file is a
-    header), writes the report lines as text to ``output_dir`` (which must not
-    exist yet) and the rejects beside it as Parquet in ``output_dir`` +
-    ``"_rejects"``. Returns the report rows, read back from the written lines'
-    source plan.
+    Validates every scanned line, writes the report as text lines to
+    ``output_dir`` (refusing a folder that already exists) and the rejected
+    lines with their reasons to ``output_dir`` + ``"_rejects"``. Returns the
+    report rows.
     """
-    lines = body_lines(read_text_lines(spark, input_path))
-    rows = report(validate(lines))
+    scanned = body_lines(lines)
+    rows = report(validate(scanned))
     write_text_lines(report_text(rows), output_dir, mode="errorifexists")
-    rejects(lines).write.mode("errorifexists").parquet(output_dir.rstrip("/") + "_rejects")
+    rejects(scanned).write.mode("errorifexists").parquet(output_dir.rstrip("/") + "_rejects")
     return rows
 
 
+def run_report_job_on_files(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
+    """The house job on raw sale files: one header line dropped per file."""
+    return run_report_job(spark, read_text_lines(spark, input_path), output_dir)
+
+
 # Queries over a folder of stored line tables.
 
 
+def house_lines_scan_of(lines: DataFrame) -> DataFrame:
+    """Line 1 of each file and empty lines removed."""
+    return body_lines(lines)
+
+
 def _scanned(spark: SparkSession, data_dir: str) -> DataFrame:
     return body_lines(read_line_table(spark, table_path(data_dir, "house_lines")))
 
@@ -267,3 +277,9 @@ def house_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def house_price_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_quantiles(validate(_scanned(spark, data_dir)))
+
+
+def house_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole job on the stored sale lines, writing into a new scratch folder."""
+    lines = read_line_table(spark, table_path(data_dir, "house_lines"))
+    return run_report_job(spark, lines, scratch_path(spark, "house-report"))
