@@ -4,6 +4,7 @@ from quarry.functions.text import (
     field,
     is_strict_int,
     is_decimal_number,
+    let,
     split_fields,
     strict_int,
 )
@@ -14,6 +15,7 @@ __all__ = [
     "field",
     "is_strict_int",
     "is_decimal_number",
+    "let",
     "split_fields",
     "strict_int",
     "decode_int32_be",

@@ -25,9 +25,19 @@ def split_fields(line, sep: str = ",") -> Column:
 
     An empty line gives one empty field.
     """
-    esc = "\\" + sep
-    stripped = F.regexp_replace(_col(line), f"({esc})+\\z", "")
-    return F.split(stripped, esc)
+    stripped = F.rtrim(_col(line), F.lit(sep))
+    return F.split(stripped, "\\" + sep)
+
+
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once per row and return ``body(value)``.
+
+    Catalyst substitutes a projected column into every predicate and
+    expression that uses it, so a parsed field array referenced twenty times
+    would be parsed twenty times. Binding it as a lambda variable keeps one
+    evaluation however often ``body`` refers to it.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
 
 
 def field(fields, index: int) -> Column:

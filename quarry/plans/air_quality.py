@@ -30,6 +30,7 @@ from quarry.functions import (
     field,
     is_strict_int,
     is_utf8,
+    let,
     split_fields,
     strict_int,
     year_of_day_key,
@@ -54,21 +55,25 @@ PERCENTILES = (0.5, 0.9)
 # Publishing station files.
 
 
-def classify_station_lines(lines: DataFrame) -> DataFrame:
-    """Station lines with ``kind`` (header, published, rejected) and ``reason``."""
-    f = split_fields("line")
-    header = F.col("line").startswith(HEADER_PREFIX)
+def _check_station(f: Column) -> Column:
     reason = first_failure(
         [
             ("field_count", F.size(f) == READING_FIELDS),
             ("bad_key", is_strict_int(field(f, 0))),
         ]
     )
-    return lines.select(
-        "*",
-        F.when(header, F.lit(None)).otherwise(reason).alias("reason"),
-        header.alias("is_header"),
-        strict_int(field(f, 0)).alias("reading_no"),
+    return F.struct(reason.alias("reason"), strict_int(field(f, 0)).alias("reading_no"))
+
+
+def classify_station_lines(lines: DataFrame) -> DataFrame:
+    """Station lines with ``is_header``, ``reason`` (NULL when publishable) and the key."""
+    header = F.col("line").startswith(HEADER_PREFIX)
+    parsed = let(split_fields("line"), _check_station)
+    return lines.select("*", header.alias("is_header"), parsed.alias("_p")).select(
+        *lines.columns,
+        "is_header",
+        F.when(F.col("is_header"), F.lit(None)).otherwise(F.col("_p.reason")).alias("reason"),
+        "_p.reading_no",
     )
 
 
@@ -110,31 +115,44 @@ def run_publish_job(
 # Reading messages.
 
 
-def classify_readings(messages: DataFrame) -> DataFrame:
-    """Messages with their parsed reading fields and ``reason`` (NULL for a reading)."""
-    line = decode_utf8("value")
-    f = split_fields(line)
+def _check_reading(f: Column) -> Column:
     y, m, d = (strict_int(field(f, i)) for i in (1, 2, 3))
     date = calendar_date(y, m, d)
     pm_text = field(f, 5)
     reason = first_failure(
         [
-            ("not_text", is_utf8("value")),
             ("field_count", F.size(f) == READING_FIELDS),
             ("bad_date", date.isNotNull()),
             ("bad_pm25", (pm_text == "NA") | is_strict_int(pm_text)),
         ]
     )
-    return messages.select(
+    return F.struct(
+        F.concat_ws("/", y, m, d).alias("day"),
+        date.alias("date"),
+        field(f, 4).alias("hour"),
+        strict_int(pm_text).alias("pm25"),
+        reason.alias("reason"),
+    )
+
+
+def classify_readings(messages: DataFrame) -> DataFrame:
+    """Messages with their parsed reading fields and ``reason`` (NULL for a reading).
+
+    The value is decoded and split once per message; the checks read the
+    bound field array.
+    """
+    parsed = let(split_fields(decode_utf8("value")), _check_reading)
+    reason = F.when(~F.coalesce(is_utf8("value"), F.lit(False)), F.lit("not_text")).otherwise(F.col("_p.reason"))
+    return messages.select("topic", "partition", "offset", "timestamp", "value", parsed.alias("_p")).select(
         "topic",
         "partition",
         "offset",
         "timestamp",
         "value",
-        F.concat_ws("/", y, m, d).alias("day"),
-        date.alias("date"),
-        field(f, 4).alias("hour"),
-        strict_int(pm_text).alias("pm25"),
+        "_p.day",
+        "_p.date",
+        "_p.hour",
+        "_p.pm25",
         reason.alias("reason"),
     )
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions import field, is_strict_int, split_fields, strict_int
+from quarry.functions import field, is_strict_int, let, split_fields, strict_int
 from quarry.operators.extremes import arg_extreme, extreme_value
 from quarry.operators.quantiles import approx_quantiles
 from quarry.operators.rules import first_failure
@@ -42,32 +42,35 @@ DETAILS = ("lot_area", "year_built", "year_remod", "year_sold")
 REASONS = ("field_count", "missing_key", "not_integer", "not_positive")
 
 
-def classify(lines: DataFrame) -> DataFrame:
-    """Add the six raw fields, their typed values and ``reason`` (NULL when valid)."""
-    fields = split_fields("line")
-    with_fields = lines.withColumn("_fields", fields)
-    raw = {name: field("_fields", pos) for name, pos in POSITIONS.items()}
-    out = with_fields.select(
-        *lines.columns,
-        F.size("_fields").alias("n_fields"),
-        *[c.alias(f"raw_{name}") for name, c in raw.items()],
-    )
-    typed = {name: strict_int(f"raw_{name}") for name in NUMBERS}
+def _classify_fields(f: Column) -> Column:
+    """Struct of field count, raw fields, typed numbers and reason for one field array."""
+    raw = {name: field(f, pos) for name, pos in POSITIONS.items()}
+    typed = {name: strict_int(raw[name]) for name in NUMBERS}
     reason = first_failure(
         [
-            ("field_count", F.col("n_fields") == FIELD_COUNT),
-            ("missing_key", F.col("raw_neighborhood") != ""),
-            ("not_integer", _all(is_strict_int(f"raw_{n}") for n in NUMBERS)),
+            ("field_count", F.size(f) == FIELD_COUNT),
+            ("missing_key", raw["neighborhood"] != ""),
+            ("not_integer", _all(is_strict_int(raw[n]) for n in NUMBERS)),
             ("not_positive", _all(typed[n] > 0 for n in NUMBERS)),
         ]
     )
-    return out.select(
-        "*",
+    return F.struct(
+        F.size(f).alias("n_fields"),
+        *[c.alias(f"raw_{name}") for name, c in raw.items()],
         *[typed[n].alias(n) for n in NUMBERS],
         reason.alias("reason"),
     )
 
 
+def classify(lines: DataFrame) -> DataFrame:
+    """Add the field count, the six raw fields, their typed values and ``reason`` (NULL when valid).
+
+    Each line is split once; every check reads the bound field array.
+    """
+    parsed = let(split_fields("line"), _classify_fields)
+    return lines.select(*lines.columns, parsed.alias("_p")).select(*lines.columns, "_p.*")
+
+
 def _all(conds) -> Column:
     conds = list(conds)
     out = conds[0]

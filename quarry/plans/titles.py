@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions import field, is_decimal_number, is_strict_int, split_fields, strict_int
+from quarry.functions import field, is_decimal_number, is_strict_int, let, split_fields, strict_int
 from quarry.operators.cells import nest_cells, unpivot_cells, upsert_cells
 from quarry.operators.ranking import top_k_per_group
 from quarry.operators.rules import first_failure
@@ -62,23 +62,29 @@ def _fields(line: Column) -> Column:
     return split_fields(cleaned)
 
 
-def _parsed(lines: DataFrame) -> DataFrame:
-    """Body lines with their field array ``_f`` and ``reason`` (NULL when valid).
-
-    The checks work on the array with higher-order functions, so the plan
-    holds one small predicate rather than one per field.
-    """
-    b = body(lines).select("file_name", "line_no", "line", _fields(F.col("line")).alias("_f"))
-    rating = field("_f", LEADING_FIELDS.index("imdbRating"))
-    flags = F.slice(F.col("_f"), len(LEADING_FIELDS) + 1, len(GENRES))
+def _check_fields(f: Column) -> Column:
+    rating = field(f, LEADING_FIELDS.index("imdbRating"))
+    flags = F.slice(f, len(LEADING_FIELDS) + 1, len(GENRES))
     reason = first_failure(
         [
-            ("field_count", F.size("_f") >= FIELD_COUNT),
+            ("field_count", F.size(f) >= FIELD_COUNT),
             ("bad_rating", (rating == "") | is_decimal_number(rating)),
             ("bad_flag", F.forall(flags, is_strict_int)),
         ]
     )
-    return b.withColumn("reason", reason)
+    return F.struct(f.alias("_f"), reason.alias("reason"))
+
+
+def _parsed(lines: DataFrame) -> DataFrame:
+    """Body lines with their field array ``_f`` and ``reason`` (NULL when valid).
+
+    Each line is split once and the checks read the bound array, using
+    higher-order functions for the 28 flags.
+    """
+    parsed = let(_fields(F.col("line")), _check_fields)
+    return body(lines).select("file_name", "line_no", "line", parsed.alias("_p")).select(
+        "file_name", "line_no", "line", "_p._f", "_p.reason"
+    )
 
 
 def _named(parsed: DataFrame, *extra: str) -> DataFrame:
