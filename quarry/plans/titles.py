@@ -214,12 +214,9 @@ def genre_counts(docs: DataFrame) -> DataFrame:
 def top_titles_json(docs: DataFrame) -> DataFrame:
     """Top titles per genre with each document's projection as JSON."""
     top = top_titles(docs)
-    doc = F.struct(
-        "_id",
-        "catalog",
-        F.struct("title", "url").alias("info"),
-        F.struct("imdbRating").alias("rating"),
-    )
+    info = F.when(F.col("title").isNotNull() | F.col("url").isNotNull(), F.struct("title", "url"))
+    rating = F.when(F.col("imdbRating").isNotNull(), F.struct("imdbRating"))
+    doc = F.struct("_id", "catalog", info.alias("info"), rating.alias("rating"))
     return top.select("genre", "rank", "_id", F.to_json(doc).alias("json"))
 
 
