@@ -69,10 +69,13 @@ def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
 def with_dataset(records: DataFrame) -> DataFrame:
     """Tag each record with SJ16, SJ17 or SF17 by its file name; drop the rest."""
     tag = None
+    known = None
     for name, prefix in DATASETS.items():
         cond = F.col("file_name").startswith(prefix)
         tag = F.when(cond, F.lit(name)) if tag is None else tag.when(cond, F.lit(name))
-    return records.withColumn("dataset", tag).filter(F.col("dataset").isNotNull())
+        known = cond if known is None else known | cond
+    # the prefix test on file names reaches the scan as a pushed filter
+    return records.filter(known).withColumn("dataset", tag)
 
 
 def dataset(records: DataFrame, name: str) -> DataFrame:
@@ -126,7 +129,10 @@ def year_over_year(records: DataFrame) -> DataFrame:
     One aggregation over both years replaces a join of two per-year
     aggregates; a title must have records in both years.
     """
-    tagged = with_dataset(records).filter(F.col("dataset").isin("SJ16", "SJ17") & F.col("jobTitle").isNotNull())
+    years = records.filter(
+        F.col("file_name").startswith(DATASETS["SJ16"]) | F.col("file_name").startswith(DATASETS["SJ17"])
+    )
+    tagged = with_dataset(years).filter(F.col("jobTitle").isNotNull())
     in16 = F.col("dataset") == "SJ16"
     in17 = F.col("dataset") == "SJ17"
     g = (

@@ -105,6 +105,111 @@ FROM ({HOUSE_CHECKED_SQL}) c WHERE n_fields = 81
 HOUSE_LINES_SCAN_SQL = "SELECT file_name, line_no, line FROM house_lines WHERE line_no <> 1 AND line <> ''"
 
 
+
+# Titles: '\,' becomes a space, '"' is deleted, trailing commas are stripped, then split.
+_TITLE_INT = "(regexp_full_match({x}, '[+-]?[0-9]+') AND TRY_CAST({x} AS INTEGER) IS NOT NULL)"
+
+TITLE_CHECKED_SQL = f"""
+WITH split AS (
+  SELECT file_name, line_no, line,
+         string_split(rtrim(replace(replace(line, chr(92) || ',', ' '), '"', ''), ','), ',') AS f
+  FROM title_lines WHERE line_no <> 1
+)
+SELECT file_name, line_no, line, f,
+  CASE WHEN len(f) < 44 THEN 'field_count'
+       WHEN NOT (f[6] = '' OR regexp_full_match(f[6], 'NaN|[+-]?[0-9]+(\\.[0-9]*)?([eE][+-]?[0-9]+)?')) THEN 'bad_rating'
+       WHEN NOT list_bool_and(list_transform(list_slice(f, 17, 44), lambda x: {_TITLE_INT.format(x="x")})) THEN 'bad_flag'
+  END AS reason
+FROM split
+"""
+
+TITLE_REJECTS_SQL = f"SELECT file_name, line_no, line, reason FROM ({TITLE_CHECKED_SQL}) c WHERE reason IS NOT NULL"
+
+TITLE_RATING_FILTER_SQL = f"""
+SELECT file_name, line_no, f[2] AS tid, f[3] AS title, f[6] AS imdbRating
+FROM ({TITLE_CHECKED_SQL}) c
+WHERE reason IS NULL AND f[6] <> '' AND TRY_CAST(f[6] AS DOUBLE) > 8.0 AND NOT isnan(TRY_CAST(f[6] AS DOUBLE))
+"""
+
+# Readings: a message of a matching topic whose value is UTF-8 text of 13 fields with a
+# calendar date in fields 1-3 and 'NA' or an integer in field 5.
+_READING_INT = "(regexp_full_match({x}, '[+-]?[0-9]+') AND TRY_CAST({x} AS INTEGER) IS NOT NULL)"
+
+READINGS_SQL = f"""
+WITH m AS (
+  SELECT topic, "partition", "offset", string_split(rtrim(try(decode(value)), ','), ',') AS f
+  FROM reading_topic
+  WHERE regexp_full_match(topic, 'airq\\.pm25\\..*', 'i') AND try(decode(value)) IS NOT NULL
+), typed AS (
+  SELECT topic, "partition", "offset", f,
+         CASE WHEN {_READING_INT.format(x="f[2]")} THEN CAST(f[2] AS INTEGER) END AS y,
+         CASE WHEN {_READING_INT.format(x="f[3]")} THEN CAST(f[3] AS INTEGER) END AS mo,
+         CASE WHEN {_READING_INT.format(x="f[4]")} THEN CAST(f[4] AS INTEGER) END AS d
+  FROM m WHERE len(f) = 13
+)
+SELECT topic, "partition", "offset",
+       CAST(y AS VARCHAR) || '/' || CAST(mo AS VARCHAR) || '/' || CAST(d AS VARCHAR) AS day,
+       f[5] AS hour, CASE WHEN f[6] = 'NA' THEN NULL ELSE CAST(f[6] AS INTEGER) END AS pm25
+FROM typed
+WHERE try(make_date(y, mo, d)) IS NOT NULL AND (f[6] = 'NA' OR {_READING_INT.format(x="f[6]")})
+"""
+
+DAY_STATE_SQL = f"""
+SELECT topic, day, CAST(coalesce(sum(pm25), 0) AS BIGINT) AS sum, count(*) AS count, count(pm25) AS valid_count
+FROM ({READINGS_SQL}) r GROUP BY topic, day
+"""
+
+COMPLETE_DAYS_SQL = f"""
+SELECT topic, day, CAST(sum // 24 AS INTEGER) AS mean FROM ({DAY_STATE_SQL}) s WHERE valid_count = 24
+"""
+
+DAY_COVERAGE_SQL = f"""
+SELECT topic, day, count(*) AS readings, count(pm25) AS valid, count(DISTINCT hour) AS distinct_hours,
+       count(pm25) = 24 AS complete
+FROM ({READINGS_SQL}) r GROUP BY topic, day
+"""
+
+SEEDED_STATE_SQL = f"""
+SELECT s.topic, s.day, CAST(s.sum + coalesce(v.sum, 0) AS BIGINT) AS sum,
+       CAST(s.count + coalesce(v.count, 0) AS BIGINT) AS count,
+       CAST(s.valid_count + coalesce(v.valid_count, 0) AS BIGINT) AS valid_count
+FROM ({DAY_STATE_SQL}) s LEFT JOIN saved_state v ON s.topic = v.topic AND s.day = v.day
+"""
+
+
+def _peaks_sql(means_sql: str) -> str:
+    return f"""
+WITH m AS (
+  SELECT topic, day, mean, split_part(day, '/', 1) AS year,
+         make_date(CAST(split_part(day, '/', 1) AS INTEGER), CAST(split_part(day, '/', 2) AS INTEGER),
+                   CAST(split_part(day, '/', 3) AS INTEGER)) AS date
+  FROM ({means_sql}) x
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY topic, year ORDER BY mean DESC, date, day) AS rn FROM m
+)
+SELECT topic, year, day, mean FROM ranked WHERE rn = 1
+"""
+
+
+DAILY_MEANS_SQL = """
+WITH m AS (
+  SELECT topic, "partition", "offset", try(decode(key)) AS day,
+         ('0x' || hex(value))::BIGINT AS u
+  FROM daily_topic
+  WHERE key IS NOT NULL AND value IS NOT NULL AND octet_length(value) = 4
+)
+SELECT topic, "partition", "offset", day,
+       CAST(CASE WHEN u >= 2147483648 THEN u - 4294967296 ELSE u END AS INTEGER) AS mean
+FROM m
+WHERE regexp_full_match(day, '[0-9]+/[0-9]+/[0-9]+')
+  AND try(make_date(TRY_CAST(split_part(day, '/', 1) AS INTEGER), TRY_CAST(split_part(day, '/', 2) AS INTEGER),
+                    TRY_CAST(split_part(day, '/', 3) AS INTEGER))) IS NOT NULL
+"""
+
+YEARLY_PEAK_SQL = _peaks_sql(DAILY_MEANS_SQL)
+READING_YEARLY_PEAK_SQL = _peaks_sql(COMPLETE_DAYS_SQL)
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to its reference SQL."""
     return {
@@ -116,4 +221,17 @@ def oracle_queries() -> dict[str, str]:
         "house_price_stats": HOUSE_PRICE_STATS_SQL,
         "house_sqft_stats": HOUSE_SQFT_STATS_SQL,
         "house_report": HOUSE_REPORT_SQL,
+        "title_rejects": TITLE_REJECTS_SQL,
+        "title_rating_filter": TITLE_RATING_FILTER_SQL,
+        "reading_day_key": READINGS_SQL,
+        "reading_day_coverage": DAY_COVERAGE_SQL,
+        "stream_daily_state": DAY_STATE_SQL,
+        "stream_initial_state": SEEDED_STATE_SQL,
+        "daily_mean_batch": COMPLETE_DAYS_SQL,
+        "stream_daily_mean": COMPLETE_DAYS_SQL,
+        "daily_subscribe": DAILY_MEANS_SQL,
+        "yearly_peak": YEARLY_PEAK_SQL,
+        "stream_yearly_peak": YEARLY_PEAK_SQL,
+        "yearly_peak_job": YEARLY_PEAK_SQL,
+        "air_quality_batch_job": READING_YEARLY_PEAK_SQL,
     }

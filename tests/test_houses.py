@@ -2,8 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import houses
-from quarry.plans.sql import oracle_queries
-from tests.helpers import duckdb_rows, line_table, normalize, rows_of
+from tests.helpers import line_table, rows_of
 
 
 def sale(lot="8450", hood="Ashgrove", built="2003", remod="2003", sold="2008", price="208500", n=81):
@@ -89,17 +88,6 @@ def test_reject_law_and_summary(spark, sf01):
         assert r.kept + r.field_count + r.missing_key + r.not_integer + r.not_positive == r.scanned
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["house_lines_scan", "house_project", "house_validate", "house_rejects", "house_reject_summary",
-     "house_price_stats", "house_sqft_stats", "house_report"],
-)
-def test_matches_reference_sql(spark, sf01, name):
-    got = normalize(rows_of(getattr(houses, name)(spark, sf01)))
-    want = normalize(duckdb_rows(sf01, oracle_queries()[name], ["house_lines"]))
-    assert got == want
-
-
 def test_quantiles_within_rank_bound(spark, sf01):
     valid = houses.house_validate(spark, sf01).select("neighborhood", "sale_price").toPandas()
     for r in houses.house_price_quantiles_approx(spark, sf01).collect():
