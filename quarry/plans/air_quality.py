@@ -219,11 +219,15 @@ def with_saved_state(state: DataFrame, saved: DataFrame) -> DataFrame:
 def deduplicated(rows: DataFrame) -> DataFrame:
     """Readings with each (topic, value bytes) counted once.
 
-    Rows are first hash-partitioned by (topic, day), the key of the daily
-    totals; equal values share a day, so the duplicate removal and the
-    totals that follow reuse that one shuffle.
+    The duplicate removal is keyed by the message bytes, so copies collapse
+    inside each task before the shuffle and the distinct readings of one busy
+    day still spread over many tasks; the day totals that follow are again
+    computed partially before their own, much smaller, shuffle.
     """
-    return rows.repartition("topic", "day").dropDuplicates(["topic", "day", "value"])
+    # day, hour and value follow from the message bytes, so a plain distinct
+    # over them drops exactly the repeated (topic, value) pairs and plans as a
+    # hash aggregation with no per-row buffer
+    return rows.select("topic", "value", "day", "hour", "pm25").distinct()
 
 
 def daily_topic_name(topic: Column) -> Column:
