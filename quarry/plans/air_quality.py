@@ -381,3 +381,20 @@ def air_quality_batch_job(spark, data_dir):
 
 def pm25_percentiles_approx(spark, data_dir):
     return percentiles(_readings(spark, data_dir))
+
+
+def replay_counts(messages: DataFrame) -> DataFrame:
+    """Per topic: messages, distinct payloads and replays (messages repeating an earlier payload).
+
+    Counted in two partial aggregations, by (topic, value) and then by topic,
+    so a busy topic is spread over tasks by payload.
+    """
+    per_value = messages.groupBy("topic", "value").agg(F.count("*").alias("_n"))
+    return per_value.groupBy("topic").agg(
+        F.sum("_n").cast("bigint").alias("messages"),
+        F.count("*").alias("distinct_values"),
+    ).withColumn("replays", F.col("messages") - F.col("distinct_values"))
+
+
+def reading_replays(spark, data_dir, pattern: str = READING_PATTERN):
+    return replay_counts(_messages(spark, data_dir, pattern))

@@ -286,3 +286,23 @@ def house_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job on the stored sale lines, writing into a new scratch folder."""
     lines = read_line_table(spark, table_path(data_dir, "house_lines"))
     return run_report_job(spark, lines, scratch_path(spark, "house-report"))
+
+
+def neighborhood_variants(houses_df: DataFrame) -> DataFrame:
+    """Spellings of each neighborhood that differ only in case or surrounding spaces.
+
+    One row per exact spelling among valid houses: the folded key (lower
+    case, trimmed), the spelling, its house count, and how many spellings
+    share the key. Counting per spelling is a partial aggregation; the window
+    then runs over that small result.
+    """
+    from pyspark.sql import Window
+
+    per_spelling = houses_df.groupBy("neighborhood").agg(F.count("*").alias("houses"))
+    keyed = per_spelling.withColumn("neighborhood_key", F.lower(F.trim(F.col("neighborhood"))))
+    spellings = F.count("*").over(Window.partitionBy("neighborhood_key"))
+    return keyed.select("neighborhood_key", "neighborhood", "houses", spellings.alias("spellings"))
+
+
+def house_neighborhood_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return neighborhood_variants(validate(_scanned(spark, data_dir)))

@@ -337,3 +337,24 @@ def genre_top_job(spark, data_dir):
     run_load_job(spark, _lines(spark, data_dir), cells_table)
     run_document_job(spark, cells_table, docs_table)
     return run_genre_top_job(spark, docs_table, scratch_path(spark, "genre-top-json"))
+
+
+def repeat_changes(line_cells: DataFrame) -> DataFrame:
+    """Title ids loaded from more than one line, with how many cells the lines disagree on.
+
+    Every kept line holds an ``info``/``title`` cell, so its count is the
+    number of lines. Two aggregations (per cell, then per title), no join.
+    """
+    per_cell = line_cells.groupBy("row_key", "family", "qualifier").agg(
+        F.count("*").alias("_lines"), F.count_distinct("value").alias("_values")
+    )
+    is_title = (F.col("family") == "info") & (F.col("qualifier") == "title")
+    per_title = per_cell.groupBy("row_key").agg(
+        F.max(F.when(is_title, F.col("_lines"))).alias("lines"),
+        F.count_if(F.col("_values") > 1).alias("changed_cells"),
+    )
+    return per_title.filter(F.col("lines") > 1)
+
+
+def title_repeat_changes(spark, data_dir):
+    return repeat_changes(cells(kept(_lines(spark, data_dir))))
