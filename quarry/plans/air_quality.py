@@ -276,10 +276,23 @@ def percentiles(rows: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 def run_yearly_peak_job(
-    spark: SparkSession, topic_path: str, output_path: str, topic_pattern: str = DAILY_PATTERN, fmt: str = "parquet", options: dict | None = None
+    spark: SparkSession,
+    topic_path: str,
+    output_path: str,
+    topic_pattern: str = DAILY_PATTERN,
+    consumer_group: str = "yearly-peaks",
+    fmt: str = "parquet",
+    options: dict | None = None,
 ) -> DataFrame:
-    """Drain the daily topic, then write the worst day of each year, sorted by year."""
-    means = daily_means_of(subscribe(read_topic(spark, topic_path, fmt, options), topic_pattern))
+    """Drain the daily topic from the earliest offset, then write the worst day of each year, sorted by year.
+
+    ``consumer_group`` is the Kafka group id when reading Kafka.
+    """
+    opts = dict(options or {})
+    if fmt == "kafka":
+        opts.setdefault("subscribePattern", topic_pattern)
+        opts.setdefault("kafka.group.id", consumer_group)
+    means = daily_means_of(subscribe(read_topic(spark, topic_path, fmt, opts), topic_pattern))
     report = yearly_peaks(means).orderBy("topic", "year")
     report.write.mode("overwrite").parquet(output_path)
     return spark.read.parquet(output_path)
