@@ -30,7 +30,7 @@ from quarry.plans.air_quality import (
     with_saved_state,
 )
 from quarry.sources.topics import read_topic_stream, subscribe, write_topic
-from quarry.streaming.sinks import finish, start, versioned_sink, write_batch
+from quarry.streaming.sinks import start, versioned_sink, write_batch
 
 STATE_SCHEMA = "topic string, day string, sum bigint, count bigint, valid_count bigint"
 MEAN_SCHEMA = "topic string, day string, mean int"

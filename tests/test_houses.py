@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from quarry.plans import houses
 from tests.helpers import line_table, rows_of
