@@ -139,3 +139,60 @@ def test_whole_job_publishes_complete_days_and_rejects(spark, sf01, tmp_dir):
     want = aq.daily_mean_batch(spark, sf01).select(aq.daily_topic_name(F.col("topic")).alias("topic"), "day", "mean")
     assert published.exceptAll(want).count() == 0 and want.exceptAll(published).count() == 0
     assert spark.read.parquet(f"{tmp_dir}/out/rejects").count() == aq.reading_rejects(spark, sf01).count()
+
+
+def test_whole_job_restart_from_checkpoint(spark, sf01, tmp_dir):
+    from quarry.streaming.jobs import run_air_quality_job
+
+    all_msgs = spark.read.parquet(f"{sf01}/reading_topic.parquet")
+    parts = all_msgs.randomSplit([1.0, 1.0], seed=21)
+    folder = f"{tmp_dir}/in"
+    write_parts(spark, parts[:1], folder)
+
+    def run():
+        job = run_air_quality_job(
+            spark, folder, aq.READING_PATTERN, f"{tmp_dir}/daily", "g1", None, f"{tmp_dir}/ck", f"{tmp_dir}/out"
+        )
+        job.finish()
+
+    run()
+    parts[1].coalesce(1).write.mode("overwrite").parquet(f"{folder}/part-001")
+    run()
+    published = aq.daily_means_of(aq.read_topic(spark, f"{tmp_dir}/daily"))
+    final = aq.daily_state_batch(spark, sf01).select(
+        aq.daily_topic_name(F.col("topic")).alias("topic"), "day", "valid_count", F.expr("sum div 24").alias("mean")
+    )
+    want = {(r.topic, r.day, r.mean) for r in final.filter("valid_count = 24").collect()}
+    got = [(r.topic, r.day, r.mean) for r in published.collect()]
+    # each day is published at most once per batch that leaves it at exactly 24
+    assert want <= set(got)
+    over = {(r.topic, r.day) for r in final.filter("valid_count > 24").collect()}
+    assert all((t, d) in over for t, d, _ in set(got) - want)
+    # rejects are appended once per message across the restart
+    assert spark.read.parquet(f"{tmp_dir}/out/rejects").count() == aq.reading_rejects(spark, sf01).count()
+
+
+def test_idle_day_expires_and_restarts_from_zero(spark, tmp_dir):
+    import time
+
+    folder = f"{tmp_dir}/in"
+    first = topic_frame(spark, msgs([(2010, 1, 1, h, 5) for h in range(3)]))
+    write_parts(spark, [first], folder)
+    src = stream(spark, folder)
+    q = daily.run_expiring_state(src, f"{tmp_dir}/ck", f"{tmp_dir}/out", ttl_ms=1000, drain=False, interval_ms=200)
+    try:
+        deadline = time.monotonic() + 120
+        while time.monotonic() < deadline and not os.path.exists(f"{tmp_dir}/out"):
+            time.sleep(0.2)
+        time.sleep(4)  # idle for longer than the time-to-live: the day's state expires
+        second = topic_frame(spark, msgs([(2010, 1, 1, 7, 9)]))
+        second.coalesce(1).write.mode("overwrite").parquet(f"{folder}/part-001")
+        while time.monotonic() < deadline:
+            rows = read_batches(spark, f"{tmp_dir}/out", daily.STATE_SCHEMA).collect()
+            if any(r.sum == 9 for r in rows):
+                break
+            time.sleep(0.5)
+    finally:
+        q.stop()
+    got = latest_rows(spark, f"{tmp_dir}/out", daily.STATE_SCHEMA, ["topic", "day"]).collect()
+    assert [(r["sum"], r["count"], r["valid_count"]) for r in got] == [(9, 1, 1)]
