@@ -119,3 +119,43 @@ def test_genre_counts_and_top_titles_brute_force(spark, sf01):
     assert got == expected_top
     job = {(r.genre, r.rank): r._id for r in titles.genre_top_job(spark, sf01).collect()}
     assert job == expected_top
+
+
+def _python_documents(rows):
+    """Documents built line by line in plain Python, following the loading rules."""
+    import math
+    import re
+
+    strict_int = re.compile(r"[+-]?[0-9]+")
+    number = re.compile(r"NaN|[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?")
+    docs = {}
+    for r in sorted(rows, key=lambda r: (r.file_name, r.line_no)):
+        if r.line_no == 1:
+            continue
+        f = r.line.replace("\\,", " ").replace('"', "").rstrip(",").split(",")
+        if len(f) < 44:
+            continue
+        if not (f[5] == "" or number.fullmatch(f[5])):
+            continue
+        flags = f[16:44]
+        if not all(strict_int.fullmatch(x) and -(2**31) <= int(x) < 2**31 for x in flags):
+            continue
+        if f[5] == "" or math.isnan(float(f[5])) or not float(f[5]) > 8.0:
+            continue
+        doc = docs.setdefault(f[1], {"_id": f[1], "info": {}, "rating": {}, "catalog": {}})
+        doc["info"].update(title=f[2], url=f[4], duration=f[7], year=f[8])
+        doc["rating"].update(imdbRating=f[5], ratingCount=f[6], nrOfWins=f[10], nrOfNominations=f[11])
+        for g, x in zip(GENRES, flags):
+            if int(x) != 0:
+                doc["catalog"][g] = x
+    out = []
+    for d in docs.values():
+        if not d["catalog"]:
+            del d["catalog"]
+        out.append(json.dumps(d, sort_keys=True))
+    return sorted(out)
+
+
+def test_documents_match_plain_python(spark, sf01):
+    rows = spark.read.parquet(f"{sf01}/title_lines.parquet").collect()
+    assert _canonical(titles.cells_to_documents(spark, sf01)) == _python_documents(rows)
