@@ -109,7 +109,7 @@ def run_publish_job(
     lines = read_text_lines(spark, input_path)
     publish(lines, topic_path, topic)
     if rejects_path:
-        station_line_rejects(lines).write.mode("overwrite").parquet(rejects_path)
+        station_line_rejects(lines).write.mode("errorifexists").parquet(rejects_path)
 
 
 # Reading messages.
@@ -294,7 +294,7 @@ def run_yearly_peak_job(
         opts.setdefault("kafka.group.id", consumer_group)
     means = daily_means_of(subscribe(read_topic(spark, topic_path, fmt, opts), topic_pattern))
     report = yearly_peaks(means).orderBy("topic", "year")
-    report.write.mode("overwrite").parquet(output_path)
+    report.write.mode("errorifexists").parquet(output_path)
     return spark.read.parquet(output_path)
 
 

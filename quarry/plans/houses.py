@@ -219,7 +219,7 @@ def run_report_job(spark: SparkSession, lines: DataFrame, output_dir: str) -> Da
     """
     scanned = body_lines(lines)
     rows = report(validate(scanned))
-    write_text_lines(report_text(rows), output_dir, mode="errorifexists")
+    write_text_lines(report_text(rows), output_dir)
     rejects(scanned).write.mode("errorifexists").parquet(output_dir.rstrip("/") + "_rejects")
     return rows
 

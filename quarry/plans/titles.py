@@ -224,10 +224,11 @@ def top_titles_json(docs: DataFrame) -> DataFrame:
 
 
 def run_load_job(spark: SparkSession, lines: DataFrame, table: str) -> DataFrame:
-    """Write the merged cell table of ``lines`` to ``table``, replacing it.
+    """Make the merged cells of ``lines`` the current version of ``table``.
 
-    Malformed lines go to ``table`` + ``"_rejects"``. The table is partitioned
-    by family, so the three families are separate folders.
+    Malformed lines become the current version of ``table`` + ``"_rejects"``.
+    Each version is partitioned by family, so the three families are separate
+    folders. Earlier versions are left in place, never deleted.
     """
     replace_table(rejects(lines), table.rstrip("/") + "_rejects")
     merged = upsert(cells(kept(lines)))
@@ -241,7 +242,7 @@ def run_load_job_on_files(spark: SparkSession, input_path: str, table: str) -> D
 
 
 def run_document_job(spark: SparkSession, source_table: str, target_table: str) -> DataFrame:
-    """Scan the cell table in full and replace the document table.
+    """Scan the cell table in full and replace the document table with a new version.
 
     The source is resolved first, so a missing source stops the job before
     the target is touched.
@@ -253,9 +254,10 @@ def run_document_job(spark: SparkSession, source_table: str, target_table: str)
 
 
 def run_genre_top_job(spark: SparkSession, document_table: str, output_path: str) -> DataFrame:
-    """Top three titles of each genre from the stored documents, written as JSON lines."""
+    """Top three titles of each genre from the stored documents, written as JSON lines
+    to ``output_path``, which must not exist yet."""
     result = top_titles_json(read_stored_table(spark, document_table))
-    result.write.mode("overwrite").json(output_path)
+    result.write.mode("errorifexists").json(output_path)
     return spark.read.schema("genre string, rank int, _id string, json string").json(output_path)
 
 

@@ -63,9 +63,9 @@ def body_lines(lines: DataFrame, drop_empty: bool = True) -> DataFrame:
     return kept
 
 
-def write_text_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write one text line per row of column ``line``.
+def write_text_lines(lines: DataFrame, path: str) -> None:
+    """Write one text line per row of column ``line`` to a new folder.
 
-    The default mode refuses an existing folder, as a report job should.
+    An existing folder is refused, never replaced, as a report job should.
     """
-    lines.select("line").write.mode(mode).text(path)
+    lines.select("line").write.mode("errorifexists").text(path)

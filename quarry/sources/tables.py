@@ -1,20 +1,60 @@
-"""Stored tables: Parquet folders that a job replaces and a later job reads by name."""
+"""Stored tables that a job replaces and a later job reads by name.
+
+A table is a folder of versions. Replacing it writes a new version folder
+``v-<time>-<id>`` next to the old ones and never deletes anything; readers
+take the newest version whose write committed (it holds ``_SUCCESS``). A
+replacement is therefore atomic for readers, and a job that fails half way
+leaves the previous version in place.
+"""
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+VERSION_PREFIX = "v-"
+
+
+def new_version_name() -> str:
+    return f"{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _file_system(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def table_versions(spark: SparkSession, table: str) -> list[str]:
+    """Committed versions of ``table``, oldest first."""
+    hpath, fs = _file_system(spark, table)
+    if not fs.exists(hpath):
+        return []
+    names = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(VERSION_PREFIX):
+            if fs.exists(status.getPath().suffix("/_SUCCESS")):
+                names.append(name)
+    return sorted(names)
+
 
 def read_stored_table(spark: SparkSession, table: str) -> DataFrame:
-    """Read a stored table; a missing table raises before anything else runs."""
-    return spark.read.parquet(table)
+    """Read the newest committed version; a missing table raises before anything else runs."""
+    versions = table_versions(spark, table)
+    if not versions:
+        raise FileNotFoundError(f"no stored table at {table}")
+    return spark.read.parquet(f"{table.rstrip('/')}/{versions[-1]}")
 
 
-def replace_table(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace ``table`` with the rows of ``df``."""
-    writer = df.write.mode("overwrite")
+def replace_table(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> str:
+    """Make the rows of ``df`` the table's current version; returns the version folder."""
+    target = f"{table.rstrip('/')}/{new_version_name()}"
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(table)
+    writer.parquet(target)
+    return target

@@ -87,12 +87,18 @@ def as_messages(df: DataFrame, topic: Column, key: Column, value: Column, batch_
 def write_topic(messages: DataFrame, path: str, fmt: str = "parquet", options: dict | None = None, batch_id: int | None = None) -> None:
     """Publish messages (key, value, topic, ...) to a topic sink.
 
-    For a file topic with a ``batch_id`` the batch goes to its own subfolder,
-    replaced on retry, so a re-run batch leaves no duplicate on disk.
+    Nothing already in the topic is removed. For a file topic with a
+    ``batch_id`` every attempt at a batch goes to its own subfolder, so a
+    retried batch is delivered again (at least once, as from a message
+    service) and consumers that take maxima or latest values are unaffected.
     """
     if fmt == "kafka":
         messages.select("topic", "key", "value").write.format("kafka").options(**(options or {})).save()
         return
-    target = path if batch_id is None else f"{path.rstrip('/')}/batch-{batch_id:012d}"
-    mode = "append" if batch_id is None else "overwrite"
-    messages.select("key", "value", "topic", "partition", "offset", "timestamp").write.mode(mode).parquet(target)
+    from quarry.sources.tables import new_version_name
+
+    if batch_id is None:
+        target = f"{path.rstrip('/')}/{new_version_name()}"
+    else:
+        target = f"{path.rstrip('/')}/batch-{batch_id:012d}/{new_version_name()}"
+    messages.select("key", "value", "topic", "partition", "offset", "timestamp").write.mode("errorifexists").parquet(target)

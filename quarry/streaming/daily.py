@@ -240,13 +240,19 @@ def run_expiring_state(
 def _batch_count_sink(output: str):
     def sink(df: DataFrame, batch_id: int) -> None:
         counted = df.agg(F.count("*").alias("records")).filter(F.col("records") > 0)
-        counted.select(F.lit(batch_id).cast("bigint").alias("batch"), "records").write.mode("overwrite").parquet(
-            f"{output.rstrip('/')}/batch-{batch_id:012d}"
-        )
+        write_batch(counted, output, batch_id)
 
     return sink
 
 
+def read_batch_counts(spark: SparkSession, output: str) -> DataFrame:
+    """The audit table: one row per non-empty batch, whatever the retries."""
+    from quarry.streaming.sinks import read_batches
+
+    rows = read_batches(spark, output, "records bigint")
+    return rows.groupBy(F.col("batch_id").alias("batch")).agg(F.max("records").alias("records"))
+
+
 def run_batch_counts(messages: DataFrame, checkpoint: str, output: str, drain: bool = True, interval_ms: int | None = None) -> StreamingQuery:
     """Audit table: matching messages in each non-empty micro-batch."""
     writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_batch_count_sink(output))

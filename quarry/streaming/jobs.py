@@ -133,7 +133,7 @@ def stream_batch_counts(spark, data_dir, max_files_per_trigger: int | None = Non
     out, ckpt = scratch_path(spark, "batch-counts"), scratch_path(spark, "ckpt")
     messages = daily.reading_stream(spark, stream_path(data_dir, "reading_topic"), max_files_per_trigger=max_files_per_trigger)
     finish(daily.run_batch_counts(messages, ckpt, out))
-    return spark.read.schema("batch bigint, records bigint").option("recursiveFileLookup", True).parquet(out)
+    return daily.read_batch_counts(spark, out)
 
 
 def air_quality_stream_job(spark, data_dir):

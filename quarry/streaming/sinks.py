@@ -12,12 +12,20 @@ BATCH_COL = "batch_id"
 
 
 def batch_folder(path: str, batch_id: int) -> str:
-    return f"{path.rstrip('/')}/batch-{batch_id:012d}"
+    """A new folder for one attempt at writing batch ``batch_id``.
+
+    A retried batch writes a second attempt instead of deleting the first;
+    readers keep one row per key (or per batch), so a retry adds no duplicate
+    to any result.
+    """
+    from quarry.sources.tables import new_version_name
+
+    return f"{path.rstrip('/')}/batch-{batch_id:012d}/{new_version_name()}"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Replace this batch's subfolder with its rows, tagged with the batch id."""
-    df.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(batch_folder(path, batch_id))
+    """Write this batch's rows, tagged with the batch id, to a new attempt folder."""
+    df.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(batch_folder(path, batch_id))
 
 
 def versioned_sink(path: str) -> Callable[[DataFrame, int], None]:

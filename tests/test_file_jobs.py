@@ -40,7 +40,8 @@ def test_title_load_job_on_files(spark, sf001, tmp_dir):
     stored = titles.run_load_job_on_files(spark, f"{tmp_dir}/titles", f"{tmp_dir}/cells")
     want = titles.cell_upsert(spark, sf001)
     assert stored.exceptAll(want).count() == 0 and want.exceptAll(stored).count() == 0
-    families = sorted(n for n in os.listdir(f"{tmp_dir}/cells") if n.startswith("family="))
+    (version,) = [n for n in os.listdir(f"{tmp_dir}/cells") if n.startswith("v-")]
+    families = sorted(n for n in os.listdir(f"{tmp_dir}/cells/{version}") if n.startswith("family="))
     assert families == ["family=catalog", "family=info", "family=rating"]
 
 

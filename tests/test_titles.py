@@ -159,3 +159,14 @@ def _python_documents(rows):
 def test_documents_match_plain_python(spark, sf01):
     rows = spark.read.parquet(f"{sf01}/title_lines.parquet").collect()
     assert _canonical(titles.cells_to_documents(spark, sf01)) == _python_documents(rows)
+
+
+def test_replacing_a_table_keeps_old_versions(spark, tmp_dir):
+    import os
+
+    from quarry.sources.tables import read_stored_table, replace_table
+
+    replace_table(spark.createDataFrame([(1,)], "x int"), f"{tmp_dir}/t")
+    replace_table(spark.createDataFrame([(2,)], "x int"), f"{tmp_dir}/t")
+    assert [r.x for r in read_stored_table(spark, f"{tmp_dir}/t").collect()] == [2]
+    assert len([n for n in os.listdir(f"{tmp_dir}/t") if n.startswith("v-")]) == 2
