@@ -18,6 +18,7 @@ def write(path, text):
 
 
 def test_salary_job_on_files(spark, tmp_dir):
+    # pay records made up for the test
     rows = {
         "sj16": ["A,Clerk,1,0,0,1,1,10,2016,,San Jose,FT"],
         "sj17": ["B,Clerk,1,0,0,1,1,30,2017,,San Jose,FT", '"C, D",Police Officer,1,0,0,1,1,50,2017,,San Jose,FT'],

@@ -9,6 +9,7 @@ from tests.helpers import LINE_SCHEMA
 HEADER = "Name,Title,Base,Overtime,Other,Benefits,Total,TotalWithBenefits,Year,Notes,Agency,Status"
 
 
+# Names, titles and pay in these records are made up for the test.
 def record(name="Ann Lee", title="Clerk", pay="100.00", overtime="0.00", benefits="10.00"):
     return f'"{name}",{title},50.00,{overtime},0.00,{benefits},90.00,{pay},2017,,San Jose,FT'
 
@@ -19,6 +20,7 @@ def records(spark, rows, file_name="sj2017_000.csv"):
 
 
 def test_parse_keeps_record_when_a_field_is_bad(spark):
+    # made-up records with deliberately unparsable amounts
     rows = [
         '"Lee, Ann",Clerk,$12.50,Not Provided,0.00,,90.00,100.25,2017,,San Jose,FT,extra',
         "Bob,,1,2",
