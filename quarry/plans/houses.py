@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import field, is_strict_int, let, split_fields, strict_int
+from quarry.functions.numbers import float_text
 from quarry.operators.extremes import arg_extreme, extreme_value
 from quarry.operators.quantiles import approx_quantiles
 from quarry.operators.rules import first_failure
@@ -193,7 +194,7 @@ def report_text(report_rows: DataFrame) -> DataFrame:
     )
     details = F.concat(*[F.concat(F.lit("   "), F.col(d).cast("string")) for d in DETAILS], F.lit("   "))
     body = F.when(F.col("stat") == "mean", F.lit("")).otherwise(details)
-    value = F.col("value").cast("float").cast("string")
+    value = float_text(F.col("value"))
     return report_rows.select(F.concat(label, F.col("neighborhood"), body, F.lit("\t"), value).alias("line"))
 
 
