@@ -198,8 +198,12 @@ def complete_days(state: DataFrame) -> DataFrame:
 
 
 def with_saved_state(state: DataFrame, saved: DataFrame) -> DataFrame:
-    """Add saved totals of the same topic and day; saved days with no reading are absent."""
-    s = saved.select(
+    """Add saved totals of the same topic and day; saved days with no reading are absent.
+
+    Saved rows of the same topic and day are copies of one another, so one of
+    them is kept; the join then adds at most one saved row to each day.
+    """
+    s = saved.dropDuplicates(["topic", "day"]).select(
         "topic",
         "day",
         F.col("sum").alias("_s_sum"),

@@ -107,3 +107,13 @@ def test_coverage_counts(spark, sf01):
     joined = cov.join(state, ["topic", "day"])
     assert joined.count() == cov.count() == state.count()
     assert joined.filter("readings <> count or valid <> valid_count or complete <> (valid = 24)").count() == 0
+
+
+def test_saved_copies_add_once(spark):
+    state = spark.createDataFrame([(T, "2010/1/1", 10, 2, 1)], "topic string, day string, sum bigint, count bigint, valid_count bigint")
+    saved = spark.createDataFrame(
+        [(T, "2010/1/1", 5, 1, 1), (T, "2010/1/1", 5, 1, 1), (T, "2010/1/9", 7, 1, 1)],
+        "topic string, day string, sum bigint, count int, valid_count int",
+    )
+    got = [tuple(r) for r in aq.with_saved_state(state, saved).collect()]
+    assert got == [(T, "2010/1/1", 15, 3, 2)]
