@@ -25,7 +25,7 @@ from quarry.operators.extremes import arg_extreme, extreme_value
 from quarry.operators.quantiles import approx_quantiles
 from quarry.operators.rules import first_failure
 from quarry.plans import table_path
-from quarry.session import scratch_path
+from quarry.session import scratch_path, scratch_root
 from quarry.sources.lines import body_lines, read_line_table, read_text_lines, write_text_lines
 
 FIELD_COUNT = 81
@@ -219,7 +219,9 @@ def run_report_job(spark: SparkSession, lines: DataFrame, output_dir: str) -> Da
     report rows.
     """
     scanned = body_lines(lines)
-    rows = report(validate(scanned))
+    scratch_root(spark)  # makes sure the checkpoint folder is set
+    # one pass over the input; the text and the returned rows reuse the checkpoint
+    rows = report(validate(scanned)).checkpoint()
     write_text_lines(report_text(rows), output_dir)
     rejects(scanned).write.mode("errorifexists").parquet(output_dir.rstrip("/") + "_rejects")
     return rows
