@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from quarry.operators.ranking import full_row_order, top_k
 from quarry.plans import table_path
 from quarry.sources.lines import read_line_table
+from quarry.sources.tables import materialize
 
 SCHEMA_DDL = (
     "employeeName STRING, jobTitle STRING, basePay FLOAT, overtimePay FLOAT, otherPay FLOAT, "
@@ -249,7 +250,7 @@ def run_report_job(spark: SparkSession, sj16_path: str, sj17_path: str, sf17_pat
             read_csv_files(spark, path).withColumn("file_name", F.concat(F.lit(prefix), F.lit("_"), F.col("file_name")))
         )
     records = frames[0].unionByName(frames[1]).unionByName(frames[2])
-    return report(records)
+    return report(materialize(spark, records, "pay-records"))
 
 
 # Queries over a folder of stored line tables.
@@ -324,4 +325,5 @@ def salary_pay_median_approx(spark, data_dir):
 
 
 def salary_report_job(spark, data_dir):
-    return report(_records(spark, data_dir))
+    """The twelve answers, from records parsed once into a scratch table."""
+    return report(materialize(spark, _records(spark, data_dir), "pay-records"))

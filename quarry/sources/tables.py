@@ -58,3 +58,18 @@ def replace_table(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
     return target
+
+
+def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet in a new scratch folder and read it back.
+
+    Several queries over the result then read only the columns they need and
+    push their filters into the scan, instead of recomputing ``df``; the
+    written table also cuts the lineage, so a lost executor does not
+    recompute it.
+    """
+    from quarry.session import scratch_path
+
+    path = scratch_path(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
