@@ -210,6 +210,99 @@ YEARLY_PEAK_SQL = _peaks_sql(DAILY_MEANS_SQL)
 READING_YEARLY_PEAK_SQL = _peaks_sql(COMPLETE_DAYS_SQL)
 
 
+
+# Title cells, the per-cell merge and genre counts.
+_TITLE_NAMES = (
+    "fn", "tid", "title", "wordsInTitle", "url", "imdbRating", "ratingCount", "duration",
+    "year", "type", "nrOfWins", "nrOfNominations", "nrOfPhotos", "nrOfNewsArticles",
+    "nrOfUserReviews", "nrOfGenre",
+)
+# The 28 genre flags in field order (fields 16-43).
+_GENRES = (
+    "Action", "Adult", "Adventure", "Animation", "Biography", "Comedy", "Crime",
+    "Documentary", "Drama", "Family", "Fantasy", "FilmNoir", "GameShow", "History",
+    "Horror", "Music", "Musical", "Mystery", "News", "RealityTV", "Romance", "SciFi",
+    "Short", "Sport", "TalkShow", "Thriller", "War", "Western",
+)
+
+TITLE_CSV_SCAN_SQL = f"""
+SELECT file_name, line_no,
+  {", ".join(f"f[{k + 1}] AS {n}" for k, n in enumerate(_TITLE_NAMES + _GENRES))}
+FROM (
+  SELECT file_name, line_no,
+         string_split(rtrim(replace(replace(line, chr(92) || ',', ' '), '"', ''), ','), ',') AS f
+  FROM title_lines WHERE line_no <> 1
+) s
+"""
+
+_TITLE_FIXED_CELLS = (
+    ("info", "title", 3), ("info", "url", 5), ("info", "duration", 8), ("info", "year", 9),
+    ("rating", "imdbRating", 6), ("rating", "ratingCount", 7), ("rating", "nrOfWins", 11),
+    ("rating", "nrOfNominations", 12),
+)
+
+TITLE_CELLS_SQL = f"""
+WITH kept AS (SELECT file_name, line_no, f FROM ({TITLE_CHECKED_SQL}) c
+  WHERE reason IS NULL AND f[6] <> '' AND TRY_CAST(f[6] AS DOUBLE) > 8.0 AND NOT isnan(TRY_CAST(f[6] AS DOUBLE)))
+{" UNION ALL ".join(
+    f"SELECT file_name, line_no, f[2] AS row_key, '{fam}' AS family, '{q}' AS qualifier, f[{k}] AS value FROM kept"
+    for fam, q, k in _TITLE_FIXED_CELLS
+)}
+UNION ALL
+{" UNION ALL ".join(
+    f"SELECT file_name, line_no, f[2], 'catalog', '{g}', f[{17 + k}] FROM kept WHERE CAST(f[{17 + k}] AS INTEGER) <> 0"
+    for k, g in enumerate(_GENRES)
+)}
+"""
+
+CELL_UPSERT_SQL = f"""
+SELECT row_key, family, qualifier, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY file_name DESC, line_no DESC) AS rn
+  FROM ({TITLE_CELLS_SQL}) c
+) x WHERE rn = 1
+"""
+
+GENRE_TITLE_COUNTS_SQL = f"""
+WITH genres(genre) AS (VALUES {", ".join(f"('{g}')" for g in _GENRES)}),
+marked AS (SELECT qualifier AS genre, count(*) AS n FROM ({CELL_UPSERT_SQL}) u
+           WHERE family = 'catalog' AND value = '1' GROUP BY qualifier)
+SELECT g.genre, CAST(coalesce(m.n, 0) AS BIGINT) AS titles FROM genres g LEFT JOIN marked m ON g.genre = m.genre
+"""
+
+# Station files: headers start with 'No,'; a publishable line has 13 fields and an integer key.
+_STATION_SPLIT = f"""
+SELECT file_name, line_no, line, string_split(rtrim(line, ','), ',') AS f FROM station_lines
+WHERE NOT starts_with(line, 'No,')
+"""
+
+STATION_REJECTS_SQL = f"""
+SELECT file_name, line_no, line,
+  CASE WHEN len(f) <> 13 THEN 'field_count' ELSE 'bad_key' END AS reason
+FROM ({_STATION_SPLIT}) s
+WHERE len(f) <> 13 OR NOT {_READING_INT.format(x="f[1]")}
+"""
+
+STATION_PUBLISH_SQL = f"""
+SELECT 'airq.pm25.' || regexp_replace(file_name, '[.]csv$', '') AS topic, CAST(f[1] AS INTEGER) AS key, line AS value
+FROM ({_STATION_SPLIT}) s
+WHERE len(f) = 13 AND {_READING_INT.format(x="f[1]")}
+"""
+
+DEDUPLICATED_MEANS_SQL = f"""
+WITH once AS (
+  SELECT DISTINCT r.topic, r.day, r.hour, r.pm25, t.value
+  FROM ({READINGS_SQL}) r JOIN reading_topic t
+    ON r.topic = t.topic AND r."partition" = t."partition" AND r."offset" = t."offset"
+)
+SELECT topic, day, CAST(sum(pm25) // 24 AS INTEGER) AS mean
+FROM once GROUP BY topic, day HAVING count(pm25) = 24
+"""
+
+PUBLISHED_MEANS_SQL = f"""
+SELECT regexp_replace(topic, 'pm25', 'daily', 'i') AS topic, day, mean FROM ({COMPLETE_DAYS_SQL}) m
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to its reference SQL."""
     return {
@@ -234,4 +327,13 @@ def oracle_queries() -> dict[str, str]:
         "stream_yearly_peak": YEARLY_PEAK_SQL,
         "yearly_peak_job": YEARLY_PEAK_SQL,
         "air_quality_batch_job": READING_YEARLY_PEAK_SQL,
+        "title_csv_scan": TITLE_CSV_SCAN_SQL,
+        "title_cells": TITLE_CELLS_SQL,
+        "cell_upsert": CELL_UPSERT_SQL,
+        "title_load_job": CELL_UPSERT_SQL,
+        "genre_title_counts": GENRE_TITLE_COUNTS_SQL,
+        "station_rejects": STATION_REJECTS_SQL,
+        "station_publish_job": STATION_PUBLISH_SQL,
+        "stream_daily_mean_deduplicated": DEDUPLICATED_MEANS_SQL,
+        "air_quality_stream_job": PUBLISHED_MEANS_SQL,
     }

@@ -7,7 +7,7 @@ from quarry.plans.sql import oracle_queries
 from quarry.streaming import jobs
 from tests.helpers import duckdb_rows, normalize, rows_of
 
-TABLES = ["house_lines", "title_lines", "reading_topic", "daily_topic", "saved_state"]
+TABLES = ["house_lines", "title_lines", "station_lines", "reading_topic", "daily_topic", "saved_state"]
 QUERIES = {
     **{n: getattr(houses, n) for n in oracle_queries() if n.startswith("house_")},
     "title_rejects": titles.title_rejects,
@@ -23,6 +23,15 @@ QUERIES = {
     "stream_yearly_peak": jobs.stream_yearly_peak,
     "yearly_peak_job": air_quality.yearly_peak_job,
     "air_quality_batch_job": air_quality.air_quality_batch_job,
+    "title_csv_scan": titles.title_csv_scan,
+    "title_cells": titles.title_cells,
+    "cell_upsert": titles.cell_upsert,
+    "title_load_job": titles.title_load_job,
+    "genre_title_counts": titles.genre_title_counts,
+    "station_rejects": air_quality.station_rejects,
+    "station_publish_job": air_quality.station_publish_job,
+    "stream_daily_mean_deduplicated": jobs.stream_daily_mean_deduplicated,
+    "air_quality_stream_job": jobs.air_quality_stream_job,
 }
 
 
