@@ -81,9 +81,16 @@ def run_state_with_seed(
 def _complete_days_sink(output: str, publish_to: str | None, fmt: str, options: dict | None):
     def sink(updated: DataFrame, batch_id: int) -> None:
         means = complete_days(updated)
-        write_batch(means, output, batch_id)
-        if publish_to is not None:
+        if publish_to is None:
+            write_batch(means, output, batch_id)
+            return
+        # two writes of one batch: keep its rows instead of evaluating the batch twice
+        means = means.persist()
+        try:
+            write_batch(means, output, batch_id)
             write_topic(_with_topic_columns(daily_messages(means), batch_id), publish_to, fmt, options, batch_id)
+        finally:
+            means.unpersist()
 
     return sink
 
