@@ -121,3 +121,27 @@ def test_raw_file_scan_numbers_lines(spark, tmp_dir):
     assert lines[1].line.endswith("\r")
     valid = houses.validate(houses.body_lines(houses.read_text_lines(spark, path)))
     assert [r.sale_price for r in valid.collect()] == [200]
+
+
+def test_line_numbers_across_many_splits(spark, tmp_dir):
+    import os
+
+    from quarry.sources.lines import read_text_lines
+
+    path = f"{tmp_dir}/many"
+    os.makedirs(path)
+    expected = {}
+    for name, n in (("a.csv", 700), ("b.csv", 5), ("c.csv", 1)):
+        lines = [f"{name}-{i}," + "x" * (i % 37) for i in range(1, n + 1)]
+        with open(f"{path}/{name}", "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+        expected.update({(name, i): text for i, text in enumerate(lines, start=1)})
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        df = read_text_lines(spark, path)
+        assert df.rdd.getNumPartitions() > 5
+        got = {(r.file_name, r.line_no): r.line for r in df.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == expected
