@@ -152,9 +152,11 @@ def run_rejects(messages: DataFrame, checkpoint: str, output: str, drain: bool =
 def event_time_totals(messages: DataFrame, delay: str = "1 day") -> DataFrame:
     """Day totals over event-time days, closed by a watermark.
 
-    The event time of a reading is its date and hour. A day is emitted once
-    the watermark (latest event time seen minus ``delay``) passes its end;
-    readings for a day already closed are dropped.
+    The event time of a reading is its date and hour. A day is emitted once,
+    when the watermark (latest event time seen minus ``delay``) passes its
+    end. Spark compares arriving readings with the watermark of the previous
+    micro-batch, so a reading later than that is dropped, and a day already
+    emitted is never emitted again.
     """
     r = readings(messages)
     hour = strict_int(F.col("hour"))

@@ -196,3 +196,17 @@ def test_idle_day_expires_and_restarts_from_zero(spark, tmp_dir):
         q.stop()
     got = latest_rows(spark, f"{tmp_dir}/out", daily.STATE_SCHEMA, ["topic", "day"]).collect()
     assert [(r["sum"], r["count"], r["valid_count"]) for r in got] == [(9, 1, 1)]
+
+
+def test_watermark_closes_days_and_drops_late_readings(spark, tmp_dir):
+    first = topic_frame(spark, msgs([(2010, 1, 1, h, 10) for h in range(24)] + [(2010, 1, 5, 0, 3)]))
+    later = topic_frame(spark, msgs([(2010, 1, 9, 0, 4)]))
+    late = topic_frame(spark, msgs([(2010, 1, 1, 5, 99)]))
+    write_parts(spark, [first, later, late], f"{tmp_dir}/in")
+    finish(daily.run_event_time_means(stream(spark, f"{tmp_dir}/in"), f"{tmp_dir}/ck", f"{tmp_dir}/out", delay="1 day"))
+    rows = spark.read.parquet(f"{tmp_dir}/out").collect()
+    days = [r.day for r in rows]
+    got = {r.day: (r["count"], r["valid_count"], r["mean"]) for r in rows}
+    # 2010/1/1 closed once the watermark passed it; its late reading is not counted
+    assert days.count("2010/1/1") == 1 and got["2010/1/1"] == (24, 24, 10)
+    assert "2010/1/5" in got and "2010/1/9" not in got
