@@ -62,28 +62,35 @@ def _fields(line: Column) -> Column:
     return split_fields(cleaned)
 
 
-def _check_fields(f: Column) -> Column:
-    rating = field(f, LEADING_FIELDS.index("imdbRating"))
-    flags = F.slice(f, len(LEADING_FIELDS) + 1, len(GENRES))
-    reason = first_failure(
-        [
-            ("field_count", F.size(f) >= FIELD_COUNT),
-            ("bad_rating", (rating == "") | is_decimal_number(rating)),
-            ("bad_flag", F.forall(flags, is_strict_int)),
-        ]
-    )
-    return F.struct(f.alias("_f"), reason.alias("reason"))
-
-
-def _parsed(lines: DataFrame) -> DataFrame:
-    """Body lines with their field array ``_f`` and ``reason`` (NULL when valid).
+def _check_fields(threshold: float):
+    def check(f: Column) -> Column:
+        rating = field(f, LEADING_FIELDS.index("imdbRating"))
+        flags = F.slice(f, len(LEADING_FIELDS) + 1, len(GENRES))
+        reason = first_failure(
+            [
+                ("field_count", F.size(f) >= FIELD_COUNT),
+                ("bad_rating", (rating == "") | is_decimal_number(rating)),
+                ("bad_flag", F.forall(flags, is_strict_int)),
+            ]
+        )
+        value = rating.try_cast("double")
+        rated_above = F.coalesce((rating != "") & (value > threshold) & ~F.isnan(value), F.lit(False))
+        keep = reason.isNull() & rated_above
+        return F.struct(f.alias("_f"), reason.alias("reason"), keep.alias("keep"))
+
+    return check
+
+
+def _parsed(lines: DataFrame, threshold: float = RATING_THRESHOLD) -> DataFrame:
+    """Body lines with their field array ``_f``, ``reason`` (NULL when valid) and
+    ``keep`` (valid, with a rating present and numerically above ``threshold``).
 
     Each line is split once and the checks read the bound array, using
-    higher-order functions for the 28 flags.
+    higher-order functions for the 28 flags; filters then test one column.
     """
-    parsed = let(_fields(F.col("line")), _check_fields)
+    parsed = let(_fields(F.col("line")), _check_fields(threshold))
     return body(lines).select("file_name", "line_no", "line", parsed.alias("_p")).select(
-        "file_name", "line_no", "line", "_p._f", "_p.reason"
+        "file_name", "line_no", "line", "_p._f", "_p.reason", "_p.keep"
     )
 
 
@@ -105,11 +112,8 @@ def rejects(lines: DataFrame) -> DataFrame:
 
 def kept(lines: DataFrame, threshold: float = RATING_THRESHOLD) -> DataFrame:
     """Valid lines whose rating is present and numerically above ``threshold``, by field name."""
-    p = _parsed(lines)
-    text = field("_f", LEADING_FIELDS.index("imdbRating"))
-    r = text.try_cast("double")
-    k = p.filter(F.col("reason").isNull() & (text != "") & (r > threshold) & ~F.isnan(r))
-    return _named(k)
+    p = _parsed(lines, threshold)
+    return _named(p.filter(F.col("keep")))
 
 
 def rating_filter(lines: DataFrame) -> DataFrame:
