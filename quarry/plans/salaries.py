@@ -327,3 +327,30 @@ def salary_pay_median_approx(spark, data_dir):
 def salary_report_job(spark, data_dir):
     """The twelve answers, from records parsed once into a scratch table."""
     return report(materialize(spark, _records(spark, data_dir), "pay-records"))
+
+
+DEFAULT_BAND_WIDTH = 25000.0
+
+
+def pay_bands(sj17: DataFrame, width: float = DEFAULT_BAND_WIDTH) -> DataFrame:
+    """Per job title (NULL a group of its own), records with pay in each band of ``width``.
+
+    A band is ``[band_low, band_low + width)``; records without pay are left out.
+    One aggregation keyed by title and band, computed partially in every task.
+    """
+    band = F.floor(F.col(PAY).cast("double") / F.lit(width))
+    paid = sj17.filter(F.col(PAY).isNotNull() & ~F.isnan(PAY))
+    return (
+        paid.groupBy("jobTitle", band.alias("_band"))
+        .agg(F.count("*").alias("records"))
+        .select(
+            "jobTitle",
+            (F.col("_band") * F.lit(width)).alias("band_low"),
+            ((F.col("_band") + 1) * F.lit(width)).alias("band_high"),
+            "records",
+        )
+    )
+
+
+def salary_title_pay_bands(spark, data_dir):
+    return pay_bands(dataset(_records(spark, data_dir), "SJ17"))

@@ -37,3 +37,20 @@ def test_repeat_changes_brute_force(spark, sf01):
     want = sorted((k, len(v), changed.get(k, 0)) for k, v in lines.items() if len(v) > 1)
     got = sorted(tuple(r) for r in titles.title_repeat_changes(spark, sf01).collect())
     assert got == want and len(want) > 0
+
+
+def test_pay_bands_brute_force(spark, sf01):
+    import math
+
+    from quarry.plans import salaries
+
+    recs = salaries.dataset(salaries.salary_csv_scan(spark, sf01), "SJ17").select("jobTitle", "totalPayAndBenefits").collect()
+    want = Counter()
+    for r in recs:
+        pay = r.totalPayAndBenefits
+        if pay is None or math.isnan(pay):
+            continue
+        low = math.floor(pay / 25000.0) * 25000.0
+        want[(r.jobTitle, low, low + 25000.0)] += 1
+    got = {(r.jobTitle, r.band_low, r.band_high): r.records for r in salaries.salary_title_pay_bands(spark, sf01).collect()}
+    assert got == dict(want)
