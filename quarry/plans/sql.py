@@ -303,6 +303,31 @@ SELECT regexp_replace(topic, 'pm25', 'daily', 'i') AS topic, day, mean FROM ({CO
 """
 
 
+HOUSE_NEIGHBORHOOD_VARIANTS_SQL = f"""
+WITH spellings AS (SELECT neighborhood, count(*) AS houses FROM ({HOUSE_VALIDATE_SQL}) v GROUP BY neighborhood)
+SELECT lower(trim(neighborhood)) AS neighborhood_key, neighborhood, houses,
+       count(*) OVER (PARTITION BY lower(trim(neighborhood))) AS spellings
+FROM spellings
+"""
+
+READING_REPLAYS_SQL = """
+SELECT topic, count(*) AS messages, count(DISTINCT coalesce(hex(value), '<null>')) AS distinct_values,
+       count(*) - count(DISTINCT coalesce(hex(value), '<null>')) AS replays
+FROM reading_topic WHERE regexp_full_match(topic, 'airq\\.pm25\\..*', 'i') GROUP BY topic
+"""
+
+TITLE_REPEAT_CHANGES_SQL = f"""
+WITH per_cell AS (
+  SELECT row_key, family, qualifier, count(*) AS lines, count(DISTINCT value) AS n_values
+  FROM ({TITLE_CELLS_SQL}) c GROUP BY row_key, family, qualifier
+)
+SELECT row_key, max(lines) FILTER (WHERE family = 'info' AND qualifier = 'title') AS lines,
+       count(*) FILTER (WHERE n_values > 1) AS changed_cells
+FROM per_cell GROUP BY row_key
+HAVING max(lines) FILTER (WHERE family = 'info' AND qualifier = 'title') > 1
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to its reference SQL."""
     return {
@@ -336,4 +361,8 @@ def oracle_queries() -> dict[str, str]:
         "station_publish_job": STATION_PUBLISH_SQL,
         "stream_daily_mean_deduplicated": DEDUPLICATED_MEANS_SQL,
         "air_quality_stream_job": PUBLISHED_MEANS_SQL,
+        "house_report_job": HOUSE_REPORT_SQL,
+        "house_neighborhood_variants": HOUSE_NEIGHBORHOOD_VARIANTS_SQL,
+        "reading_replays": READING_REPLAYS_SQL,
+        "title_repeat_changes": TITLE_REPEAT_CHANGES_SQL,
     }
