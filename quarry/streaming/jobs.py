@@ -125,7 +125,7 @@ def stream_daily_mean_watermark(spark, data_dir, delay: str = "1 day"):
 
 def stream_state_timeout(spark, data_dir, ttl_ms: int = daily.DEFAULT_TTL_MS):
     out, ckpt = scratch_path(spark, "expiring-state"), scratch_path(spark, "ckpt")
-    finish(daily.run_expiring_state(_reading_stream(spark, data_dir), ckpt, out, ttl_ms))
+    finish(daily.run_expiring_state(_reading_stream(spark, data_dir), ckpt, out, ttl_ms), stop_when_idle=True)
     return latest_rows(spark, out, daily.STATE_SCHEMA, ["topic", "day"])
 
 

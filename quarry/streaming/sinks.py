@@ -67,26 +67,27 @@ def start(writer, drain: bool = True, interval_ms: int | None = None) -> Streami
     return writer.start()
 
 
-def finish(query: StreamingQuery, timeout_s: float = 900.0, poll_s: float = 0.2) -> None:
+def finish(query: StreamingQuery, timeout_s: float = 900.0, poll_s: float = 0.2, stop_when_idle: bool = False) -> None:
     """Wait for a draining query to end, then make sure it is stopped.
 
     A drain-mode query stops by itself once all available input is
     committed. A query with processing-time state timeouts keeps scheduling
-    batches without input, so it is stopped as soon as no input is left and
-    its latest batch read nothing. Every wait is bounded.
+    batches without input; pass ``stop_when_idle`` to stop it as soon as no
+    input is left and its latest batch read nothing. Every wait is bounded.
     """
     import time
 
     deadline = time.monotonic() + timeout_s
     try:
         while query.isActive and time.monotonic() < deadline:
-            progress = query.lastProgress
-            if (
-                progress is not None
-                and progress.get("numInputRows", 0) == 0
-                and not query.status.get("isDataAvailable")
-            ):
-                break
+            if stop_when_idle:
+                progress = query.lastProgress
+                if (
+                    progress is not None
+                    and progress.get("numInputRows", 0) == 0
+                    and not query.status.get("isDataAvailable")
+                ):
+                    break
             time.sleep(poll_s)
     finally:
         if query.isActive:

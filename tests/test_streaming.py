@@ -73,7 +73,7 @@ def test_batch_counts_one_row_per_nonempty_batch(spark, sf01, tmp_dir):
 def test_expiring_state_totals_before_expiry(spark, sf01, tmp_dir):
     all_msgs = spark.read.parquet(f"{sf01}/reading_topic.parquet")
     write_parts(spark, all_msgs.randomSplit([1.0] * 2, seed=5), f"{tmp_dir}/in")
-    finish(daily.run_expiring_state(stream(spark, f"{tmp_dir}/in"), f"{tmp_dir}/ck", f"{tmp_dir}/out"))
+    finish(daily.run_expiring_state(stream(spark, f"{tmp_dir}/in"), f"{tmp_dir}/ck", f"{tmp_dir}/out"), stop_when_idle=True)
     got = latest_rows(spark, f"{tmp_dir}/out", daily.STATE_SCHEMA, ["topic", "day"])
     want = aq.daily_state_batch(spark, sf01)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
