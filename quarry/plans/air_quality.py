@@ -331,45 +331,55 @@ def station_publish_job(spark, data_dir):
 
 
 def station_rejects(spark, data_dir):
+    """Station lines that cannot be published, with the first failed check."""
     return station_line_rejects(_station_lines(spark, data_dir))
 
 
 def readings_subscribe(spark, data_dir, pattern: str = READING_PATTERN):
+    """Messages of every matching reading topic with decoded key and line."""
     from quarry.sources.topics import decoded
 
     return decoded(_messages(spark, data_dir, pattern))
 
 
 def reading_day_key(spark, data_dir, pattern: str = READING_PATTERN):
+    """Each reading message as day key, hour text and PM2.5 value."""
     return _readings(spark, data_dir, pattern).select("topic", "partition", "offset", "day", "hour", "pm25")
 
 
 def reading_rejects(spark, data_dir, pattern: str = READING_PATTERN):
+    """Matching messages that are not well-formed readings, with the first failed check."""
     return reading_rejects_of(_messages(spark, data_dir, pattern))
 
 
 def reading_day_coverage(spark, data_dir):
+    """Per topic and day: readings, valid readings, distinct hours, completeness."""
     return day_coverage(_readings(spark, data_dir))
 
 
 def daily_mean_batch(spark, data_dir):
+    """Integer mean of every day holding exactly 24 valid readings."""
     return complete_days(daily_state(_readings(spark, data_dir)))
 
 
 def daily_state_batch(spark, data_dir):
+    """Per topic and day: sum of values, readings and valid readings."""
     return daily_state(_readings(spark, data_dir))
 
 
 def daily_mean_deduplicated_batch(spark, data_dir):
+    """Complete-day means with replayed messages counted once."""
     return complete_days(daily_state(deduplicated(_readings(spark, data_dir))))
 
 
 def initial_state_batch(spark, data_dir):
+    """Day totals plus the totals saved by an earlier run."""
     saved = spark.read.parquet(table_path(data_dir, "saved_state"))
     return with_saved_state(daily_state(_readings(spark, data_dir)), saved)
 
 
 def daily_publish(spark, data_dir):
+    """Complete-day means encoded as daily-topic messages."""
     return daily_messages(complete_days(daily_state(_readings(spark, data_dir))))
 
 
@@ -378,10 +388,12 @@ def _daily(spark, data_dir):
 
 
 def daily_subscribe(spark, data_dir):
+    """Counted daily-topic messages: day key and integer mean."""
     return daily_means_of(_daily(spark, data_dir))
 
 
 def yearly_peak(spark, data_dir):
+    """Per daily topic and year, the day with the highest mean."""
     return yearly_peaks(daily_means_of(_daily(spark, data_dir)))
 
 
@@ -397,6 +409,7 @@ def air_quality_batch_job(spark, data_dir):
 
 
 def pm25_percentiles_approx(spark, data_dir):
+    """Approximate median and 90th percentile of PM2.5 per topic and year."""
     return percentiles(_readings(spark, data_dir))
 
 
@@ -414,4 +427,5 @@ def replay_counts(messages: DataFrame) -> DataFrame:
 
 
 def reading_replays(spark, data_dir, pattern: str = READING_PATTERN):
+    """Per reading topic: messages, distinct payloads and replays."""
     return replay_counts(_messages(spark, data_dir, pattern))

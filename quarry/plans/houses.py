@@ -250,38 +250,47 @@ def house_lines_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def house_project(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale lines of exactly 81 fields with the six fields the report uses, as text."""
     return project(_scanned(spark, data_dir))
 
 
 def house_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed houses from the sale lines that pass every check."""
     return validate(_scanned(spark, data_dir))
 
 
 def house_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scanned sale lines that are not houses, with the first check each fails."""
     return rejects(_scanned(spark, data_dir))
 
 
 def house_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sale file: lines scanned, kept and rejected for each reason."""
     return reject_summary(_scanned(spark, data_dir))
 
 
 def house_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per neighborhood: max, mean and min sale price, extremes with their house."""
     return price_stats(validate(_scanned(spark, data_dir)))
 
 
 def house_sqft_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per neighborhood: max, mean and min price per lot area, extremes with their house."""
     return sqft_stats(validate(_scanned(spark, data_dir)))
 
 
 def house_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six long-form report rows per neighborhood."""
     return report(validate(_scanned(spark, data_dir)))
 
 
 def house_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The neighborhood report as fixed-width text lines."""
     return report_text(report(validate(_scanned(spark, data_dir))))
 
 
 def house_price_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate sale-price quartiles per neighborhood with exact house counts."""
     return price_quantiles(validate(_scanned(spark, data_dir)))
 
 
@@ -308,4 +317,5 @@ def neighborhood_variants(houses_df: DataFrame) -> DataFrame:
 
 
 def house_neighborhood_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighborhood spellings that differ only in case or surrounding spaces."""
     return neighborhood_variants(validate(_scanned(spark, data_dir)))

@@ -178,26 +178,32 @@ def pay_median_approx(sj17: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 def lowest(ds: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` records with the lowest pay, missing pay first."""
     return ranked_records(ds, [F.col(PAY).asc_nulls_first()], k)
 
 
 def highest(ds: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` records with the highest pay, missing pay last."""
     return ranked_records(ds, [F.col(PAY).desc_nulls_last()], k)
 
 
 def top_by(ds: DataFrame, column: str) -> DataFrame:
+    """The record with the highest value of ``column``, missing values last."""
     return ranked_records(ds, [F.col(column).desc_nulls_last()], 1)
 
 
 def lowest_by_name(ds: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` records with the lowest pay, ties by employee name ascending."""
     return ranked_records(ds, [F.col(PAY).asc_nulls_first(), F.col("employeeName").asc_nulls_first()], k)
 
 
 def highest_by_name(ds: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` records with the highest pay, ties by employee name descending."""
     return ranked_records(ds, [F.col(PAY).desc_nulls_last(), F.col("employeeName").desc_nulls_last()], k)
 
 
 def top_in_title(ds: DataFrame, title: str = DEFAULT_TITLE) -> DataFrame:
+    """The best-paid record whose job title is exactly ``title``."""
     return ranked_records(ds.filter(F.col("jobTitle") == F.lit(title)), [F.col(PAY).desc_nulls_last()], 1)
 
 
@@ -261,66 +267,82 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def salary_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pay record of the stored pay lines, typed by the declared schema."""
     return _records(spark, data_dir)
 
 
 def salary_counts(spark, data_dir):
+    """SJ17 record count and distinct job titles (a missing title counts as one)."""
     return counts(dataset(_records(spark, data_dir), "SJ17"))
 
 
 def salary_lowest(spark, data_dir):
+    """The three SJ17 records with the lowest pay, missing pay first."""
     return lowest(dataset(_records(spark, data_dir), "SJ17"))
 
 
 def salary_highest(spark, data_dir):
+    """The three SJ17 records with the highest pay."""
     return highest(dataset(_records(spark, data_dir), "SJ17"))
 
 
 def salary_top_overtime(spark, data_dir):
+    """The SJ17 record with the highest overtime pay."""
     return top_by(dataset(_records(spark, data_dir), "SJ17"), "overtimePay")
 
 
 def salary_top_benefits(spark, data_dir):
+    """The SJ17 record with the highest benefits."""
     return top_by(dataset(_records(spark, data_dir), "SJ17"), "benefits")
 
 
 def salary_lowest_by_name(spark, data_dir):
+    """The three SF17 records with the lowest pay, ties by employee name ascending."""
     return lowest_by_name(dataset(_records(spark, data_dir), "SF17"))
 
 
 def salary_highest_by_name(spark, data_dir):
+    """The three SF17 records with the highest pay, ties by employee name descending."""
     return highest_by_name(dataset(_records(spark, data_dir), "SF17"))
 
 
 def salary_top_in_title_sj(spark, data_dir, title: str = DEFAULT_TITLE):
+    """The best-paid SJ17 record with exactly the given job title."""
     return top_in_title(dataset(_records(spark, data_dir), "SJ17"), title)
 
 
 def salary_top_in_title_sf(spark, data_dir, title: str = DEFAULT_TITLE):
+    """The best-paid SF17 record with exactly the given job title."""
     return top_in_title(dataset(_records(spark, data_dir), "SF17"), title)
 
 
 def salary_best_title(spark, data_dir):
+    """The SJ17 job title with the highest mean pay."""
     return best_title(dataset(_records(spark, data_dir), "SJ17"))
 
 
 def salary_spread(spark, data_dir):
+    """The two SJ17 job titles with the widest gap between highest and lowest pay."""
     return spread(dataset(_records(spark, data_dir), "SJ17"))
 
 
 def salary_yoy(spark, data_dir):
+    """The two San Jose job titles whose mean pay rose most from 2016 to 2017."""
     return year_over_year(_records(spark, data_dir))
 
 
 def salary_title_stats(spark, data_dir):
+    """Per data set and job title: records, paid records, mean, minimum and maximum pay."""
     return title_stats(_records(spark, data_dir))
 
 
 def salary_title_count_approx(spark, data_dir):
+    """Estimated number of distinct SJ17 job titles, for inputs too large to count exactly."""
     return title_count_approx(dataset(_records(spark, data_dir), "SJ17"))
 
 
 def salary_pay_median_approx(spark, data_dir):
+    """Approximate median pay per SJ17 job title with exact paid counts."""
     return pay_median_approx(dataset(_records(spark, data_dir), "SJ17"))
 
 
@@ -353,4 +375,5 @@ def pay_bands(sj17: DataFrame, width: float = DEFAULT_BAND_WIDTH) -> DataFrame:
 
 
 def salary_title_pay_bands(spark, data_dir):
+    """Per SJ17 job title, records in each 25,000-wide pay band."""
     return pay_bands(dataset(_records(spark, data_dir), "SJ17"))

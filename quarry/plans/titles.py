@@ -117,6 +117,7 @@ def kept(lines: DataFrame, threshold: float = RATING_THRESHOLD) -> DataFrame:
 
 
 def rating_filter(lines: DataFrame) -> DataFrame:
+    """Kept lines as (file_name, line_no, tid, title, imdbRating)."""
     return kept(lines).select("file_name", "line_no", "tid", "title", "imdbRating")
 
 
@@ -277,50 +278,62 @@ def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def title_csv_scan(spark, data_dir):
+    """The 44 positional text fields of every title line after the header."""
     return scan(_lines(spark, data_dir))
 
 
 def title_rejects(spark, data_dir):
+    """Title lines that cannot be loaded, with the first check they fail."""
     return rejects(_lines(spark, data_dir))
 
 
 def title_rating_filter(spark, data_dir):
+    """Valid title lines rated strictly above 8.0: id, title and rating."""
     return rating_filter(_lines(spark, data_dir))
 
 
 def title_cells(spark, data_dir):
+    """Sparse cells of every kept title line, with the line they came from."""
     return cells(kept(_lines(spark, data_dir)))
 
 
 def cell_upsert(spark, data_dir):
+    """Cells merged per title id, family and qualifier; the latest line wins."""
     return upsert(cells(kept(_lines(spark, data_dir))))
 
 
 def cells_to_documents(spark, data_dir):
+    """One nested document per title id with catalog, info and rating."""
     return _docs(spark, data_dir)
 
 
 def document_filter(spark, data_dir, genre: str = DEFAULT_GENRE):
+    """Documents whose catalog marks the given genre with exactly 1."""
     return filter_genre(_docs(spark, data_dir), genre)
 
 
 def document_project(spark, data_dir):
+    """Documents reduced to id, catalog, title, url and rating."""
     return project(_docs(spark, data_dir))
 
 
 def genre_top_titles(spark, data_dir):
+    """Top three documents per genre by rating compared as text."""
     return top_titles(_docs(spark, data_dir))
 
 
 def genre_top_titles_numeric(spark, data_dir):
+    """Top three documents per genre by rating compared as a number."""
     return top_titles(_docs(spark, data_dir), numeric=True)
 
 
 def documents_json_export(spark, data_dir):
+    """Every document as one JSON object, absent sections left out."""
     return json_export(_docs(spark, data_dir))
 
 
 def genre_title_counts(spark, data_dir):
+    """Documents marked with each of the 28 genres, zero included."""
     return genre_counts(_docs(spark, data_dir))
 
 
@@ -363,4 +376,5 @@ def repeat_changes(line_cells: DataFrame) -> DataFrame:
 
 
 def title_repeat_changes(spark, data_dir):
+    """Title ids loaded from several kept lines, with the cells the lines disagree on."""
     return repeat_changes(cells(kept(_lines(spark, data_dir))))

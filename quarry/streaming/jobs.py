@@ -90,12 +90,14 @@ def _reading_stream(spark: SparkSession, data_dir: str, pattern: str = READING_P
 
 
 def stream_daily_state(spark, data_dir):
+    """Running day totals of the reading stream, as they stand after the last message."""
     out, ckpt = scratch_path(spark, "day-state"), scratch_path(spark, "ckpt")
     finish(daily.run_state(_reading_stream(spark, data_dir), ckpt, out))
     return latest_rows(spark, out, daily.STATE_SCHEMA, ["topic", "day"])
 
 
 def stream_initial_state(spark, data_dir):
+    """Running day totals that start from the saved totals of an earlier run."""
     out, ckpt = scratch_path(spark, "seeded-state"), scratch_path(spark, "ckpt")
     saved = spark.read.parquet(table_path(data_dir, "saved_state"))
     finish(daily.run_state_with_seed(_reading_stream(spark, data_dir), saved, ckpt, out))
@@ -103,12 +105,14 @@ def stream_initial_state(spark, data_dir):
 
 
 def stream_daily_mean(spark, data_dir):
+    """Days emitted by the stream when their totals reach exactly 24 valid readings."""
     out, ckpt = scratch_path(spark, "day-means"), scratch_path(spark, "ckpt")
     finish(daily.run_daily_means(_reading_stream(spark, data_dir), ckpt, out))
     return first_rows(spark, out, daily.MEAN_SCHEMA, ["topic", "day"])
 
 
 def stream_daily_mean_deduplicated(spark, data_dir):
+    """Complete-day means of the stream with replayed messages counted once."""
     out, ckpt = scratch_path(spark, "dedup-means"), scratch_path(spark, "ckpt")
     messages = daily.deduplicated_messages(_reading_stream(spark, data_dir))
     finish(daily.run_daily_means(messages, ckpt, out))
@@ -116,6 +120,7 @@ def stream_daily_mean_deduplicated(spark, data_dir):
 
 
 def stream_daily_mean_watermark(spark, data_dir, delay: str = "1 day"):
+    """Event-time days closed by a watermark, with totals and the mean when complete."""
     out, ckpt = scratch_path(spark, "event-time-means"), scratch_path(spark, "ckpt")
     finish(daily.run_event_time_means(_reading_stream(spark, data_dir), ckpt, out, delay))
     return spark.read.schema(
@@ -124,12 +129,14 @@ def stream_daily_mean_watermark(spark, data_dir, delay: str = "1 day"):
 
 
 def stream_state_timeout(spark, data_dir, ttl_ms: int = daily.DEFAULT_TTL_MS):
+    """Running day totals whose idle state expires after ``ttl_ms`` of processing time."""
     out, ckpt = scratch_path(spark, "expiring-state"), scratch_path(spark, "ckpt")
     finish(daily.run_expiring_state(_reading_stream(spark, data_dir), ckpt, out, ttl_ms), stop_when_idle=True)
     return latest_rows(spark, out, daily.STATE_SCHEMA, ["topic", "day"])
 
 
 def stream_batch_counts(spark, data_dir, max_files_per_trigger: int | None = None):
+    """Audit table of matching messages per non-empty micro-batch."""
     out, ckpt = scratch_path(spark, "batch-counts"), scratch_path(spark, "ckpt")
     messages = daily.reading_stream(spark, stream_path(data_dir, "reading_topic"), max_files_per_trigger=max_files_per_trigger)
     finish(daily.run_batch_counts(messages, ckpt, out))
@@ -155,6 +162,7 @@ def air_quality_stream_job(spark, data_dir):
 
 
 def stream_yearly_peak(spark, data_dir):
+    """The worst day of each topic and year, kept current as daily means arrive."""
     out, ckpt = scratch_path(spark, "peaks"), scratch_path(spark, "ckpt")
     messages = subscribe(read_topic_stream(spark, stream_path(data_dir, "daily_topic")), DAILY_PATTERN)
     finish(peaks.run_peaks(messages, ckpt, out))
