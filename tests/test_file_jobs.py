@@ -72,3 +72,29 @@ def test_command_line_house_report(tmp_dir):
     assert "Per-house-mean   Elm\t1000.0" in text and len(text) == 6
     again = subprocess.run(cmd, env=env, cwd=REPO, capture_output=True, timeout=300)
     assert again.returncode != 0
+
+
+def _cli(args, tmp_dir):
+    env = dict(os.environ, PYTHONPATH=REPO)
+    cmd = [sys.executable, "-m", "quarry", "--master", "local[2]", *args]
+    done = subprocess.run(cmd, env=env, cwd=REPO, capture_output=True, timeout=600)
+    assert done.returncode == 0, done.stderr.decode()[-2000:]
+
+
+def test_command_line_title_chain(spark, sf001, tmp_dir):
+    lines = spark.read.parquet(f"{sf001}/title_lines.parquet").orderBy("line_no").collect()
+    write(f"{tmp_dir}/titles/t.csv", "\n".join(r.line for r in lines) + "\n")
+    _cli(["load-titles", f"{tmp_dir}/titles", f"{tmp_dir}/cells"], tmp_dir)
+    _cli(["build-documents", f"{tmp_dir}/cells", f"{tmp_dir}/docs"], tmp_dir)
+    _cli(["genre-top", f"{tmp_dir}/docs", f"{tmp_dir}/top"], tmp_dir)
+    got = {(r.genre, r["rank"]): r._id for r in spark.read.json(f"{tmp_dir}/top").collect()}
+    want = {(r.genre, r["rank"]): r._id for r in titles.genre_top_titles(spark, sf001).collect()}
+    assert got == want and len(got) > 0
+
+
+def test_command_line_yearly_peaks(spark, sf001, tmp_dir):
+    spark.read.parquet(f"{sf001}/daily_topic.parquet").write.parquet(f"{tmp_dir}/daily")
+    _cli(["yearly-peaks", f"{tmp_dir}/daily", f"{tmp_dir}/peaks"], tmp_dir)
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{tmp_dir}/peaks").collect())
+    want = sorted(tuple(r) for r in air_quality.yearly_peak(spark, sf001).collect())
+    assert got == want and len(got) > 0
