@@ -98,3 +98,19 @@ def test_command_line_yearly_peaks(spark, sf001, tmp_dir):
     got = sorted(tuple(r) for r in spark.read.parquet(f"{tmp_dir}/peaks").collect())
     want = sorted(tuple(r) for r in air_quality.yearly_peak(spark, sf001).collect())
     assert got == want and len(got) > 0
+
+
+def test_command_line_daily_means(spark, sf001, tmp_dir):
+    from pyspark.sql import functions as F
+
+    spark.read.parquet(f"{sf001}/reading_topic.parquet").write.parquet(f"{tmp_dir}/readings")
+    _cli(
+        ["daily-means", f"{tmp_dir}/readings", f"{tmp_dir}/daily", "g1", "--drain",
+         "--checkpoint", f"{tmp_dir}/ck", "--output", f"{tmp_dir}/out"],
+        tmp_dir,
+    )
+    got = air_quality.daily_means_of(air_quality.read_topic(spark, f"{tmp_dir}/daily")).select("topic", "day", "mean")
+    want = air_quality.daily_mean_batch(spark, sf001).select(
+        air_quality.daily_topic_name(F.col("topic")).alias("topic"), "day", "mean"
+    )
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
