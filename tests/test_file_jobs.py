@@ -114,3 +114,18 @@ def test_command_line_daily_means(spark, sf001, tmp_dir):
         air_quality.daily_topic_name(F.col("topic")).alias("topic"), "day", "mean"
     )
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_command_line_salary_report_and_station_publish(spark, tmp_dir):
+    # pay records and station readings made up for the test
+    for name, line in (("sj16", "A,Clerk,1,0,0,1,1,10,2016,,San Jose,FT"), ("sj17", "B,Clerk,1,0,0,1,1,30,2017,,San Jose,FT"),
+                       ("sf17", "C,Clerk,1,0,0,1,1,70,2017,,San Francisco,FT")):
+        write(f"{tmp_dir}/{name}/d.csv", SAL_HEADER + "\n" + line + "\n")
+    _cli(["salary-report", f"{tmp_dir}/sj16", f"{tmp_dir}/sj17", f"{tmp_dir}/sf17", f"{tmp_dir}/answers"], tmp_dir)
+    answers = {r["name"] for r in spark.read.json(f"{tmp_dir}/answers").collect()}
+    assert {"counts", "yoy", "spread"} <= answers
+    write(f"{tmp_dir}/st/st7.csv", "No,year\n" + reading_line(1, 2011, 5, 6, 0, 9) + "\n1,2\n")
+    _cli(["publish-stations", f"{tmp_dir}/st", f"{tmp_dir}/topic", "--rejects", f"{tmp_dir}/rej"], tmp_dir)
+    msgs = air_quality.read_topic(spark, f"{tmp_dir}/topic").collect()
+    assert [(m.topic, bytes(m.key)) for m in msgs] == [("airq.pm25.st7", b"\x00\x00\x00\x01")]
+    assert spark.read.parquet(f"{tmp_dir}/rej").count() == 1
