@@ -33,20 +33,22 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         .text(path)
         .select(
             F.col("value").alias("line"),
+            F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.monotonically_increasing_id().alias("row_id"),
         )
     )
-    splits = raw.groupBy("file_name", "block_start").agg(
+    # splits are keyed by full path: files of the same name in different folders stay apart
+    splits = raw.groupBy("file_path", "block_start").agg(
         F.min("row_id").alias("first_row_id"), F.count("*").alias("lines")
     )
-    in_file = Window.partitionBy("file_name").orderBy("block_start")
+    in_file = Window.partitionBy("file_path").orderBy("block_start")
     splits = splits.withColumn(
         "lines_before", F.coalesce(F.sum("lines").over(in_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     )
     return (
-        raw.join(splits, ["file_name", "block_start"])
+        raw.join(splits, ["file_path", "block_start"])
         .select(
             "file_name",
             (F.col("lines_before") + F.col("row_id") - F.col("first_row_id") + 1).alias("line_no"),

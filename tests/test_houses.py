@@ -145,3 +145,16 @@ def test_line_numbers_across_many_splits(spark, tmp_dir):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == expected
+
+
+def test_same_file_name_in_two_folders(spark, tmp_dir):
+    import os
+
+    from quarry.sources.lines import read_text_lines
+
+    for day, n in (("d1", 3), ("d2", 2)):
+        os.makedirs(f"{tmp_dir}/in/{day}")
+        with open(f"{tmp_dir}/in/{day}/a.csv", "w") as fh:
+            fh.write("\n".join(f"{day}-{i}" for i in range(1, n + 1)) + "\n")
+    got = sorted((r.line, r.line_no) for r in read_text_lines(spark, f"{tmp_dir}/in/*/").collect())
+    assert got == [("d1-1", 1), ("d1-2", 2), ("d1-3", 3), ("d2-1", 1), ("d2-2", 2)]
