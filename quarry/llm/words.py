@@ -2,29 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
-class WordHashes(dict):
-    """Remembers the hash of each word it has seen, and starts anew at ``limit`` words."""
+class Remembered(dict):
+    """Results of ``work`` for words, remembered while the words keep coming.
 
-    def __init__(self, limit: int = 1 << 18) -> None:
+    At most twice ``limit`` results are held: when the newer half is full, the
+    older half goes.
+    """
+
+    def __init__(self, work: Callable, limit: int = 1 << 17) -> None:
         super().__init__()
-        self.limit = limit
+        self.work, self.limit, self.older = work, limit, {}
 
-    def __missing__(self, word: bytes) -> int:
+    def __missing__(self, word):
+        value = self.older.get(word)
+        if value is None:
+            value = self.work(word)
         if len(self) >= self.limit:
+            self.older = dict(self)
             self.clear()
-        value = self[word] = xxh3_64_intdigest(word)
+        self[word] = value
         return value
 
+
+class WordHashes(Remembered):
+    """The 64-bit hash of each word."""
+
+    def __init__(self) -> None:
+        super().__init__(xxh3_64_intdigest)
+
     def of(self, words: list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
@@ -54,3 +71,22 @@ def texts(batch: pa.RecordBatch, column: int = 1) -> Iterator[str]:
 def id_and_text(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Only the two columns an operator reads, so that no other column can clash with its results."""
     return docs.select(docs[id_column].alias("doc_id"), docs[text_column].cast("string").alias("text"))
+
+
+def per_text(schema: str, start: Callable[[], Callable[[str], tuple]]) -> Callable[[Column | str], Column]:
+    """A column function that gives a struct of ``schema`` for each text.
+
+    ``start`` runs once in every task and returns the function for one text,
+    so that this function can remember words over a whole task. A null text
+    counts as an empty one. The result is computed once per row, whatever
+    filters and selections follow.
+    """
+    names = [field.split()[0] for field in schema.split(", ")]
+
+    @F.pandas_udf(schema)
+    def measure(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        one = start()
+        for texts in batches:
+            yield pd.DataFrame([one(text or "") for text in texts], columns=names, dtype=object)
+
+    return measure.asNondeterministic()
