@@ -15,7 +15,7 @@ from quarry.plans import table_path
 BUCKETS = 1 << 16
 TRUSTED_LIMIT = 20_000
 #: Mean log-likelihood ratio per n-gram, in nats, below which a document is rejected.
-THRESHOLD = -0.5
+THRESHOLD = -0.25
 WINDOW = 8
 SPACES = b" \t\n\r\x0b\f"
 SYMBOLS = b"#*$%&|<>"

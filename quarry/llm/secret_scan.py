@@ -176,6 +176,12 @@ def redact(text: str, mark: str = "<secret>") -> str:
     return "".join([*out, text[done:]])
 
 
+def redacted(text: Column) -> Column:
+    """Each text with a mark in place of its secrets; a null text stays null."""
+    clean = per_text("text string", lambda: lambda one: (redact(one),))
+    return F.when(text.isNotNull(), clean(text)["text"])
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets of every document: counts and digest of the plain ones, and all spans."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))
