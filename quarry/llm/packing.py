@@ -55,7 +55,7 @@ class TokenIds:
         self.parts, self.words = Remembered(self._part), Remembered(self._word)
 
     def _part(self, part: str) -> bytes:
-        letters = part if part.isascii() else self.byte_letters(part)[0][0]
+        letters = part if part.isascii() and part.isprintable() else self.byte_letters(part)[0][0]
         return np.array([token.id for token in self.merges(letters)], "<u4").tobytes()
 
     def _word(self, word: str) -> bytes:

@@ -14,6 +14,7 @@ from quarry.plans import table_path
 
 BUCKETS = 1 << 16
 TRUSTED_LIMIT = 20_000
+PRIOR = 2.0
 #: Mean log-likelihood ratio per n-gram, in nats, below which a document is rejected.
 THRESHOLD = -0.25
 WINDOW = 8
@@ -36,8 +37,9 @@ def trusted_ids(labels: DataFrame, limit: int = TRUSTED_LIMIT) -> list[int]:
 def fit_ratio(docs: DataFrame, trusted: list[int]) -> np.ndarray:
     """The log ratio of each bucket's probability in trusted text to that in all text.
 
-    Both are multinomials over hashed words and word pairs, with one added to
-    every count. The raw counts cover all of ``docs`` (doc_id, text); the
+    Both are multinomials over hashed words and word pairs. ``PRIOR`` more
+    n-grams are added to each bucket, trusted ones among them in the share that
+    they have everywhere, so rare n-grams say little. The raw counts cover all of ``docs`` (doc_id, text); the
     trusted ones cover those whose ids are in the bounded list ``trusted``.
     Without any trusted text every ratio is 0.
     """
@@ -58,13 +60,13 @@ def fit_ratio(docs: DataFrame, trusted: list[int]) -> np.ndarray:
 
     counts = docs.select("doc_id", "text").mapInArrow(count, "bucket long, everywhere long, trusted long")
     rows = counts.groupBy("bucket").agg(F.sum("everywhere"), F.sum("trusted")).collect()  # at most BUCKETS rows
-    totals = np.ones((2, BUCKETS))
-    for bucket, everywhere, good in rows:
-        totals[:, bucket] += everywhere, good
-    if totals[1].sum() == BUCKETS:
+    everywhere, good = np.zeros((2, BUCKETS))
+    for bucket, *counts in rows:
+        everywhere[bucket], good[bucket] = counts
+    if not good.any():
         return np.zeros(BUCKETS)
-    shares = np.log(totals / totals.sum(1, keepdims=True))
-    return shares[1] - shares[0]
+    share = good.sum() / everywhere.sum()
+    return np.log((good + PRIOR * share) / (everywhere + PRIOR) / share)
 
 
 def _repeated_words(hashes: np.ndarray) -> int:
