@@ -4,23 +4,34 @@
     python -m quarry salary-report SJ16 SJ17 SF17 OUTPUT
     python -m quarry publish-stations INPUT TOPIC_PATH [--topic NAME] [--rejects PATH]
     python -m quarry daily-means INPUT_TOPICS OUTPUT_TOPIC GROUP [--pattern P] [--interval-ms N]
-                                  --checkpoint DIR --output DIR [--drain]
-    python -m quarry yearly-peaks TOPIC_PATH OUTPUT [--topic NAME] [--group G]
+                                  --checkpoint DIR --output DIR [--drain] [--files-per-batch N]
+    python -m quarry yearly-peaks TOPIC_PATH OUTPUT [--topic NAME]
     python -m quarry load-titles INPUT TABLE
     python -m quarry build-documents SOURCE_TABLE TARGET_TABLE
     python -m quarry genre-top DOCUMENT_TABLE OUTPUT
 
+The topic jobs read and write Kafka with ``--format kafka`` and options such as
+``--option kafka.bootstrap.servers=host:9092``; topic paths are then topic names.
+The continuous job stops both of its queries when it gets SIGTERM; the next run
+resumes after the last batch that was completed.
+
 Paths may be any file system Spark can reach; run under spark-submit on a cluster.
 """
 
 from __future__ import annotations
 
 import argparse
+import signal
 import sys
 
 from quarry.session import build_session
 
 
+def _topic_options(job: argparse.ArgumentParser) -> None:
+    job.add_argument("--format", choices=("parquet", "kafka"), default="parquet")
+    job.add_argument("--option", action="append", default=[], type=lambda text: tuple(text.split("=", 1)), metavar="NAME=VALUE")
+
+
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="quarry")
     p.add_argument("--master", default=None)
@@ -38,6 +49,7 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("topic_path")
     s.add_argument("--topic", default=None)
     s.add_argument("--rejects", default=None)
+    _topic_options(s)
     s = sub.add_parser("daily-means")
     s.add_argument("input_topics")
     s.add_argument("output_topic")
@@ -47,11 +59,13 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--checkpoint", required=True)
     s.add_argument("--output", required=True)
     s.add_argument("--drain", action="store_true")
+    s.add_argument("--files-per-batch", type=int, default=None)
+    _topic_options(s)
     s = sub.add_parser("yearly-peaks")
     s.add_argument("topic_path")
     s.add_argument("output")
     s.add_argument("--topic", default=None)
-    s.add_argument("--group", default="yearly-peaks")
+    _topic_options(s)
     s = sub.add_parser("load-titles")
     s.add_argument("input")
     s.add_argument("table")
@@ -78,7 +92,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "publish-stations":
         from quarry.plans.air_quality import run_publish_job
 
-        run_publish_job(spark, args.input, args.topic_path, args.topic, args.rejects)
+        run_publish_job(spark, args.input, args.topic_path, args.topic, args.rejects, args.format, dict(args.option))
     elif args.job == "daily-means":
         from quarry.plans.air_quality import READING_PATTERN
         from quarry.streaming.jobs import run_air_quality_job
@@ -92,17 +106,18 @@ def main(argv: list[str] | None = None) -> int:
             args.interval_ms,
             args.checkpoint,
             args.output,
-            drain=args.drain,
+            args.format,
+            dict(args.option),
+            args.drain,
+            args.files_per_batch,
         )
-        if args.drain:
-            job.finish()
-        else:
-            spark.streams.awaitAnyTermination()
+        signal.signal(signal.SIGTERM, lambda *_: job.stop())
+        job.finish()
     elif args.job == "yearly-peaks":
-        from quarry.plans.air_quality import DAILY_PATTERN, exact_topic, run_yearly_peak_job
+        from quarry.plans.air_quality import ANY_TOPIC, exact_topic, run_yearly_peak_job
 
-        pattern = exact_topic(args.topic) if args.topic else DAILY_PATTERN
-        run_yearly_peak_job(spark, args.topic_path, args.output, pattern, args.group)
+        pattern = exact_topic(args.topic) if args.topic else ANY_TOPIC
+        run_yearly_peak_job(spark, args.topic_path, args.output, pattern, args.format, dict(args.option))
     elif args.job == "load-titles":
         from quarry.plans.titles import run_load_job_on_files
 

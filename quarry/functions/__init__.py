@@ -5,6 +5,7 @@ from quarry.functions.text import (
     is_strict_int,
     is_decimal_number,
     let,
+    parsed_once,
     split_fields,
     strict_int,
 )
@@ -16,6 +17,7 @@ __all__ = [
     "is_strict_int",
     "is_decimal_number",
     "let",
+    "parsed_once",
     "split_fields",
     "strict_int",
     "decode_int32_be",

@@ -40,6 +40,17 @@ def let(value: Column, body) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
+def parsed_once(value: Column, body, keep=None) -> Column:
+    """Generate the fields of the struct ``body(value)`` as columns, for rows whose struct passes ``keep``.
+
+    A filter on parsed columns makes Spark parse in the filter and again in
+    the projection. Here the condition is part of the generator, so each row is
+    parsed once whether it stays or not.
+    """
+    parsed = F.transform(F.array(value), body)
+    return F.inline(F.filter(parsed, keep) if keep else parsed)
+
+
 def field(fields, index: int) -> Column:
     """Field ``index`` (from 0) of an array of fields; NULL past the end."""
     return F.get(_col(fields), index)

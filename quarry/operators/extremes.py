@@ -19,7 +19,7 @@ def arg_extreme(value: Column, details: Sequence[str], largest: bool) -> Column:
 
     Ties on ``value`` go to the row with the smallest ``details`` tuple.
     """
-    key = (F.lit(0) - value) if largest else value
+    key = (F.lit(0).cast("bigint") - value) if largest else value
     picked = F.min(F.struct(key.alias("v"), *[F.col(d).alias(d) for d in details]))
     return picked
 
@@ -27,4 +27,4 @@ def arg_extreme(value: Column, details: Sequence[str], largest: bool) -> Column:
 def extreme_value(picked: Column, largest: bool) -> Column:
     """The extreme value held in an :func:`arg_extreme` result."""
     v = picked.getField("v")
-    return (F.lit(0) - v) if largest else v
+    return (F.lit(0).cast("bigint") - v) if largest else v

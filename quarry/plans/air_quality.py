@@ -30,21 +30,23 @@ from quarry.functions import (
     field,
     is_strict_int,
     is_utf8,
-    let,
+    parsed_once,
     split_fields,
     strict_int,
     year_of_day_key,
 )
-from quarry.operators.extremes import arg_extreme
+from quarry.operators.extremes import arg_extreme, extreme_value
 from quarry.operators.quantiles import approx_quantiles
 from quarry.operators.rules import first_failure
 from quarry.plans import table_path
 from quarry.session import scratch_path
 from quarry.sources.lines import read_line_table, read_text_lines
-from quarry.sources.topics import as_messages, read_topic, subscribe, write_topic
+from quarry.sources.tables import refuse_existing, replace_table, table_versions
+from quarry.sources.topics import as_messages, decoded, kafka_source_options, read_topic, subscribe, write_topic
 
 READING_PATTERN = r"airq\.pm25\..*"
 DAILY_PATTERN = r"airq\.daily\..*"
+ANY_TOPIC = ".*"
 READING_FIELDS = 13
 HOURS_PER_DAY = 24
 STATION_TOPIC_PREFIX = "airq.pm25."
@@ -65,16 +67,13 @@ def _check_station(f: Column) -> Column:
     return F.struct(reason.alias("reason"), strict_int(field(f, 0)).alias("reading_no"))
 
 
-def classify_station_lines(lines: DataFrame) -> DataFrame:
-    """Station lines with ``is_header``, ``reason`` (NULL when publishable) and the key."""
-    header = F.col("line").startswith(HEADER_PREFIX)
-    parsed = let(split_fields("line"), _check_station)
-    return lines.select("*", header.alias("is_header"), parsed.alias("_p")).select(
-        *lines.columns,
-        "is_header",
-        F.when(F.col("is_header"), F.lit(None)).otherwise(F.col("_p.reason")).alias("reason"),
-        "_p.reading_no",
-    )
+def classify_station_lines(lines: DataFrame, keep=None) -> DataFrame:
+    """Station lines other than headers with ``reason`` (NULL when publishable) and the key.
+
+    ``keep`` takes both as a struct and tells which lines stay.
+    """
+    body = lines.filter(~F.col("line").startswith(HEADER_PREFIX))
+    return body.select(*lines.columns, parsed_once(split_fields("line"), _check_station, keep))
 
 
 def station_topic(file_name: Column) -> Column:
@@ -84,32 +83,54 @@ def station_topic(file_name: Column) -> Column:
 
 def publishable(lines: DataFrame, topic: str | None = None) -> DataFrame:
     """(topic, key, value) for every line the publish job sends."""
-    c = classify_station_lines(lines).filter(~F.col("is_header") & F.col("reason").isNull())
+    c = classify_station_lines(lines, lambda p: p["reason"].isNull())
     t = F.lit(topic) if topic else station_topic(F.col("file_name"))
     return c.select(t.alias("topic"), F.col("reading_no").alias("key"), F.col("line").alias("value"))
 
 
 def station_line_rejects(lines: DataFrame) -> DataFrame:
     """Non-header lines that cannot be published, with the first failed check."""
-    c = classify_station_lines(lines)
-    return c.filter(~F.col("is_header") & F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    return classify_station_lines(lines, lambda p: p["reason"].isNotNull()).select("file_name", "line_no", "line", "reason")
 
 
 def publish(lines: DataFrame, topic_path: str, topic: str | None = None, fmt: str = "parquet", options: dict | None = None) -> None:
     """Send each publishable line: key as 4 big-endian bytes, value as UTF-8 text."""
     rows = publishable(lines, topic)
-    messages = as_messages(rows, F.col("topic"), encode_int32_be(F.col("key")), F.encode(F.col("value"), "UTF-8"))
+    earlier = 0 if fmt == "kafka" else len(table_versions(lines.sparkSession, topic_path))  # each publish has offsets of its own
+    messages = as_messages(rows, F.col("topic"), encode_int32_be(F.col("key")), F.encode(F.col("value"), "UTF-8"), earlier)
     write_topic(messages, topic_path, fmt, options)
 
 
 def run_publish_job(
-    spark: SparkSession, input_path: str, topic_path: str, topic: str | None = None, rejects_path: str | None = None
+    spark: SparkSession,
+    input_path: str,
+    topic_path: str,
+    topic: str | None = None,
+    rejects_path: str | None = None,
+    fmt: str = "parquet",
+    options: dict | None = None,
 ) -> None:
-    """Publish raw station files to a topic; rejected lines go to ``rejects_path``."""
-    lines = read_text_lines(spark, input_path)
-    publish(lines, topic_path, topic)
+    """Publish raw station files to a topic and keep the lines that cannot be published.
+
+    The rejected lines go to ``rejects_path``, by default a new version of the
+    table ``topic_path`` + ``"_rejects"``.
+    """
+    publish_lines(read_text_lines(spark, input_path), topic_path, topic, rejects_path, fmt, options)
+
+
+def publish_lines(
+    lines: DataFrame, topic_path: str, topic: str | None = None, rejects_path: str | None = None, fmt: str = "parquet", options: dict | None = None
+) -> None:
+    """The publish job over a line table: messages to the topic, rejected lines with their reasons beside it."""
+    if rejects_path:
+        refuse_existing(lines.sparkSession, rejects_path)
+    elif fmt == "kafka":
+        raise ValueError("name a folder for the lines that cannot be published")
+    publish(lines, topic_path, topic, fmt, options)
     if rejects_path:
         station_line_rejects(lines).write.mode("errorifexists").parquet(rejects_path)
+    else:
+        replace_table(station_line_rejects(lines), topic_path.rstrip("/") + "_rejects")
 
 
 # Reading messages.
@@ -126,6 +147,7 @@ def _check_reading(f: Column) -> Column:
             ("bad_pm25", (pm_text == "NA") | is_strict_int(pm_text)),
         ]
     )
+    reason = F.when(~F.coalesce(is_utf8("value"), F.lit(False)), F.lit("not_text")).otherwise(reason)
     return F.struct(
         F.concat_ws("/", y, m, d).alias("day"),
         date.alias("date"),
@@ -135,36 +157,24 @@ def _check_reading(f: Column) -> Column:
     )
 
 
-def classify_readings(messages: DataFrame) -> DataFrame:
+def classify_readings(messages: DataFrame, keep=None) -> DataFrame:
     """Messages with their parsed reading fields and ``reason`` (NULL for a reading).
 
     The value is decoded and split once per message; the checks read the
-    bound field array.
+    bound field array. The condition ``keep`` takes the parsed fields as a struct.
     """
-    parsed = let(split_fields(decode_utf8("value")), _check_reading)
-    reason = F.when(~F.coalesce(is_utf8("value"), F.lit(False)), F.lit("not_text")).otherwise(F.col("_p.reason"))
-    return messages.select("topic", "partition", "offset", "timestamp", "value", parsed.alias("_p")).select(
-        "topic",
-        "partition",
-        "offset",
-        "timestamp",
-        "value",
-        "_p.day",
-        "_p.date",
-        "_p.hour",
-        "_p.pm25",
-        reason.alias("reason"),
-    )
+    parsed = parsed_once(split_fields(decode_utf8("value")), _check_reading, keep)
+    return messages.select("topic", "partition", "offset", "timestamp", "value", parsed)
 
 
 def readings(messages: DataFrame) -> DataFrame:
     """One row per well-formed reading: day key, hour text and value (NULL for NA)."""
-    return classify_readings(messages).filter(F.col("reason").isNull()).drop("reason")
+    return classify_readings(messages, lambda p: p["reason"].isNull()).drop("reason")
 
 
 def reading_rejects_of(messages: DataFrame) -> DataFrame:
     """Messages that are not readings, with the first failed check."""
-    c = classify_readings(messages).filter(F.col("reason").isNotNull())
+    c = classify_readings(messages, lambda p: p["reason"].isNotNull())
     return c.select("topic", "partition", "offset", decode_utf8("value").alias("line"), "reason")
 
 
@@ -266,7 +276,7 @@ def yearly_peaks(means: DataFrame) -> DataFrame:
     dated = means.select("topic", "day", "mean", day_key_date("day").alias("date"), year_of_day_key("day").alias("year"))
     peak = arg_extreme(F.col("mean"), ["date", "day"], largest=True)
     return dated.groupBy("topic", "year").agg(peak.alias("_p")).select(
-        "topic", "year", F.col("_p.day").alias("day"), (F.lit(0) - F.col("_p.v")).cast("int").alias("mean")
+        "topic", "year", F.col("_p.day").alias("day"), extreme_value(F.col("_p"), largest=True).cast("int").alias("mean")
     )
 
 
@@ -283,23 +293,19 @@ def run_yearly_peak_job(
     spark: SparkSession,
     topic_path: str,
     output_path: str,
-    topic_pattern: str = DAILY_PATTERN,
-    consumer_group: str = "yearly-peaks",
+    topic_pattern: str = ANY_TOPIC,
     fmt: str = "parquet",
     options: dict | None = None,
 ) -> DataFrame:
     """Drain the daily topic from the earliest offset, then write the worst day of each year, sorted by year.
 
-    ``consumer_group`` is the Kafka group id when reading Kafka.
+    All topics count unless ``topic_pattern`` names some.
     """
-    opts = dict(options or {})
-    if fmt == "kafka":
-        opts.setdefault("subscribePattern", topic_pattern)
-        opts.setdefault("kafka.group.id", consumer_group)
+    opts = kafka_source_options(topic_pattern, options) if fmt == "kafka" else options
     means = daily_means_of(subscribe(read_topic(spark, topic_path, fmt, opts), topic_pattern))
-    report = yearly_peaks(means).orderBy("topic", "year")
+    report = yearly_peaks(means).orderBy("year", "topic")
     report.write.mode("errorifexists").parquet(output_path)
-    return spark.read.parquet(output_path)
+    return spark.read.parquet(output_path).orderBy("year", "topic")
 
 
 def exact_topic(name: str) -> str:
@@ -325,7 +331,7 @@ def _station_lines(spark, data_dir):
 def station_publish_job(spark, data_dir):
     """Publish the station lines to a fresh file topic and read the messages back."""
     path = scratch_path(spark, "reading-topic")
-    publish(_station_lines(spark, data_dir), path)
+    publish_lines(_station_lines(spark, data_dir), path)
     back = read_topic(spark, path)
     return back.select("topic", decode_int32_be("key").alias("key"), decode_utf8("value").alias("value"))
 
@@ -337,8 +343,6 @@ def station_rejects(spark, data_dir):
 
 def readings_subscribe(spark, data_dir, pattern: str = READING_PATTERN):
     """Messages of every matching reading topic with decoded key and line."""
-    from quarry.sources.topics import decoded
-
     return decoded(_messages(spark, data_dir, pattern))
 
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions import field, is_strict_int, let, split_fields, strict_int
+from quarry.functions import field, is_strict_int, parsed_once, split_fields, strict_int
 from quarry.functions.numbers import float_text
 from quarry.operators.extremes import arg_extreme, extreme_value
 from quarry.operators.quantiles import approx_quantiles
@@ -27,6 +27,7 @@ from quarry.operators.rules import first_failure
 from quarry.plans import table_path
 from quarry.session import scratch_path, scratch_root
 from quarry.sources.lines import body_lines, read_line_table, read_text_lines, write_text_lines
+from quarry.sources.tables import refuse_existing
 
 FIELD_COUNT = 81
 # Positions (from 0) of the fields the house job reads.
@@ -63,13 +64,13 @@ def _classify_fields(f: Column) -> Column:
     )
 
 
-def classify(lines: DataFrame) -> DataFrame:
+def classify(lines: DataFrame, keep=None) -> DataFrame:
     """Add the field count, the six raw fields, their typed values and ``reason`` (NULL when valid).
 
-    Each line is split once; every check reads the bound field array.
+    ``keep`` takes these as a struct and tells which lines stay. Each line is
+    split once; every check reads the bound field array.
     """
-    parsed = let(split_fields("line"), _classify_fields)
-    return lines.select(*lines.columns, parsed.alias("_p")).select(*lines.columns, "_p.*")
+    return lines.select(*lines.columns, parsed_once(split_fields("line"), _classify_fields, keep))
 
 
 def _all(conds) -> Column:
@@ -82,16 +83,14 @@ def _all(conds) -> Column:
 
 def project(lines: DataFrame) -> DataFrame:
     """Lines of exactly 81 fields with the six raw field texts."""
-    c = classify(lines)
-    return c.filter(F.col("n_fields") == FIELD_COUNT).select(
+    return classify(lines, lambda p: p["n_fields"] == FIELD_COUNT).select(
         "file_name", "line_no", *[F.col(f"raw_{n}").alias(n) for n in POSITIONS]
     )
 
 
 def validate(lines: DataFrame) -> DataFrame:
     """Typed houses from the lines that pass every check."""
-    c = classify(lines)
-    return c.filter(F.col("reason").isNull()).select(
+    return classify(lines, lambda p: p["reason"].isNull()).select(
         "file_name",
         "line_no",
         F.col("raw_neighborhood").alias("neighborhood"),
@@ -101,8 +100,7 @@ def validate(lines: DataFrame) -> DataFrame:
 
 def rejects(lines: DataFrame) -> DataFrame:
     """Lines that are not houses, with the first check each fails."""
-    c = classify(lines)
-    return c.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    return classify(lines, lambda p: p["reason"].isNotNull()).select("file_name", "line_no", "line", "reason")
 
 
 def reject_summary(lines: DataFrame) -> DataFrame:
@@ -214,16 +212,18 @@ def run_report_job(spark: SparkSession, lines: DataFrame, output_dir: str) -> Da
     """The whole house job over a line table.
 
     Validates every scanned line, writes the report as text lines to
-    ``output_dir`` (refusing a folder that already exists) and the rejected
-    lines with their reasons to ``output_dir`` + ``"_rejects"``. Returns the
-    report rows.
+    ``output_dir`` and the rejected lines with their reasons to
+    ``output_dir`` + ``"_rejects"``. If either folder exists, nothing is
+    computed or written. Returns the report rows.
     """
+    rejects_dir = output_dir.rstrip("/") + "_rejects"
+    refuse_existing(spark, output_dir, rejects_dir)
     scanned = body_lines(lines)
     scratch_root(spark)  # makes sure the checkpoint folder is set
     # one pass over the input; the text and the returned rows reuse the checkpoint
     rows = report(validate(scanned)).checkpoint()
     write_text_lines(report_text(rows), output_dir)
-    rejects(scanned).write.mode("errorifexists").parquet(output_dir.rstrip("/") + "_rejects")
+    rejects(scanned).write.mode("errorifexists").parquet(rejects_dir)
     return rows
 
 

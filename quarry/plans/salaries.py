@@ -44,23 +44,23 @@ PAY = "totalPayAndBenefits"
 # File-name prefixes of the three data sets.
 DATASETS = {"SJ16": "sj2016", "SJ17": "sj2017", "SF17": "sf2017"}
 DEFAULT_TITLE = "Police Officer"
-CSV_OPTIONS = {"mode": "PERMISSIVE", "sep": ",", "quote": '"'}
+# A quote inside a quoted field is doubled; a backslash is an ordinary character.
+CSV_OPTIONS = {"mode": "PERMISSIVE", "sep": ",", "quote": '"', "escape": '"'}
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
     """Parse body lines (line 1 of each file dropped) into typed records."""
     body = lines.filter(F.col("line_no") != 1)
     rec = F.from_csv(F.col("line"), SCHEMA_DDL, CSV_OPTIONS)
-    return body.select("file_name", "line_no", rec.alias("_r")).select(
-        "file_name", "line_no", *[F.col(f"_r.{c}").alias(c) for c in COLUMNS]
-    )
+    # generated, so that a filter on a parsed column does not parse the line again
+    return body.select("file_name", "line_no", F.inline(F.array(rec)))
 
 
 def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
     """Read raw pay CSV files with a header and the declared schema."""
     return (
         spark.read.option("header", True)
-        .option("mode", "PERMISSIVE")
+        .options(**CSV_OPTIONS)
         .schema(SCHEMA_DDL)
         .csv(path)
         .withColumn("file_name", F.col("_metadata.file_name"))

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions import field, is_decimal_number, is_strict_int, let, split_fields, strict_int
+from quarry.functions import field, is_decimal_number, is_strict_int, parsed_once, split_fields, strict_int
 from quarry.operators.cells import nest_cells, unpivot_cells, upsert_cells
 from quarry.operators.ranking import top_k_per_group
 from quarry.operators.rules import first_failure
@@ -81,17 +81,15 @@ def _check_fields(threshold: float):
     return check
 
 
-def _parsed(lines: DataFrame, threshold: float = RATING_THRESHOLD) -> DataFrame:
+def _parsed(lines: DataFrame, threshold: float = RATING_THRESHOLD, keep=None) -> DataFrame:
     """Body lines with their field array ``_f``, ``reason`` (NULL when valid) and
     ``keep`` (valid, with a rating present and numerically above ``threshold``).
 
     Each line is split once and the checks read the bound array, using
-    higher-order functions for the 28 flags; filters then test one column.
+    higher-order functions for the 28 flags. The condition ``keep`` takes the
+    three as a struct.
     """
-    parsed = let(_fields(F.col("line")), _check_fields(threshold))
-    return body(lines).select("file_name", "line_no", "line", parsed.alias("_p")).select(
-        "file_name", "line_no", "line", "_p._f", "_p.reason", "_p.keep"
-    )
+    return body(lines).select("file_name", "line_no", "line", parsed_once(_fields(F.col("line")), _check_fields(threshold), keep))
 
 
 def _named(parsed: DataFrame, *extra: str) -> DataFrame:
@@ -107,13 +105,12 @@ def scan(lines: DataFrame) -> DataFrame:
 
 def rejects(lines: DataFrame) -> DataFrame:
     """Lines that cannot be loaded, with the first check they fail."""
-    return _parsed(lines).filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    return _parsed(lines, keep=lambda p: p["reason"].isNotNull()).select("file_name", "line_no", "line", "reason")
 
 
 def kept(lines: DataFrame, threshold: float = RATING_THRESHOLD) -> DataFrame:
     """Valid lines whose rating is present and numerically above ``threshold``, by field name."""
-    p = _parsed(lines, threshold)
-    return _named(p.filter(F.col("keep")))
+    return _named(_parsed(lines, threshold, lambda p: p["keep"]))
 
 
 def rating_filter(lines: DataFrame) -> DataFrame:

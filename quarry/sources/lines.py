@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.sources.tables import materialize
+
 LINE_COLUMNS = ("file_name", "line_no", "line")
 
 
@@ -25,8 +27,10 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     Large files are split across tasks: each split numbers its own lines from
     the order the reader returns them, and a small table of per-split line
     counts (one row per split, a few per GB) turns those into file-wide
-    numbers. That table is the only thing combined across tasks; the lines
-    themselves are never gathered in one place.
+    numbers. That table is written first, so Spark knows its size and sends it
+    to the lines instead of shuffling them. If the cluster's parallelism
+    changes in between, files may be split differently; the read then fails
+    rather than give wrong numbers.
     """
     raw = (
         spark.read.option("lineSep", "\n")
@@ -43,18 +47,15 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     splits = raw.groupBy("file_path", "block_start").agg(
         F.min("row_id").alias("first_row_id"), F.count("*").alias("lines")
     )
+    splits = materialize(spark, splits, "line-splits")
     in_file = Window.partitionBy("file_path").orderBy("block_start")
     splits = splits.withColumn(
         "lines_before", F.coalesce(F.sum("lines").over(in_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     )
-    return (
-        raw.join(splits, ["file_path", "block_start"])
-        .select(
-            "file_name",
-            (F.col("lines_before") + F.col("row_id") - F.col("first_row_id") + 1).alias("line_no"),
-            "line",
-        )
-    )
+    same_task = F.shiftright("row_id", 33) == F.shiftright("first_row_id", 33)
+    number = F.col("lines_before") + F.col("row_id") - F.col("first_row_id") + 1
+    checked = F.when(same_task, number).otherwise(F.raise_error(F.lit("files were split differently while they were read")).cast("bigint"))
+    return raw.join(splits, ["file_path", "block_start"], "left").select("file_name", checked.alias("line_no"), "line")
 
 
 def body_lines(lines: DataFrame, drop_empty: bool = True) -> DataFrame:

@@ -28,6 +28,14 @@ def _file_system(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def refuse_existing(spark: SparkSession, *paths: str) -> None:
+    """Raise FileExistsError if any of ``paths`` exists, before a job starts its work."""
+    for path in paths:
+        hpath, fs = _file_system(spark, path)
+        if fs.exists(hpath):
+            raise FileExistsError(path)
+
+
 def table_versions(spark: SparkSession, table: str) -> list[str]:
     """Committed versions of ``table``, oldest first."""
     hpath, fs = _file_system(spark, table)

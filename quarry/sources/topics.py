@@ -24,6 +24,15 @@ def pattern_matches(topic: Column, pattern: str) -> Column:
     return topic.rlike(f"\\A(?i:{pattern})\\z")
 
 
+def kafka_source_options(pattern: str, options: dict | None = None) -> dict:
+    """Options to read every Kafka topic that matches ``pattern``, ignoring case.
+
+    No group id is set: each query must see all messages, and queries that
+    share a group may each get only a part.
+    """
+    return {"subscribePattern": f"(?i){pattern}", **(options or {})}
+
+
 def read_topic(spark: SparkSession, path: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """Read every message of a topic source in one batch (drain from the earliest offset)."""
     if fmt == "kafka":
@@ -87,12 +96,16 @@ def as_messages(df: DataFrame, topic: Column, key: Column, value: Column, batch_
 def write_topic(messages: DataFrame, path: str, fmt: str = "parquet", options: dict | None = None, batch_id: int | None = None) -> None:
     """Publish messages (key, value, topic, ...) to a topic sink.
 
-    Nothing already in the topic is removed. For a file topic with a
+    Nothing already in the topic is removed. For Kafka, ``path`` is the name of
+    the topic that gets all messages; if it is empty, each message goes to the
+    topic it names. For a file topic with a
     ``batch_id`` every attempt at a batch goes to its own subfolder, so a
     retried batch is delivered again (at least once, as from a message
     service) and consumers that take maxima or latest values are unaffected.
     """
     if fmt == "kafka":
+        if path:
+            messages = messages.withColumn("topic", F.lit(path))
         messages.select("topic", "key", "value").write.format("kafka").options(**(options or {})).save()
         return
     from quarry.sources.tables import new_version_name

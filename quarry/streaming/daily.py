@@ -110,14 +110,16 @@ def run_daily_means(
     options: dict | None = None,
     drain: bool = True,
     interval_ms: int | None = None,
+    deduplicate: bool = False,
 ) -> StreamingQuery:
     """Emit each day once its running totals reach exactly 24 valid readings.
 
     ``output`` receives (topic, day, mean) per batch; with ``publish_to`` the
-    same days are published as daily-topic messages.
+    same days are published as daily-topic messages. With ``deduplicate``,
+    replayed readings count once.
     """
     writer = (
-        state_stream(messages)
+        (daily_state(deduplicated_readings(readings(messages))) if deduplicate else state_stream(messages))
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_complete_days_sink(output, publish_to, fmt, options))
@@ -125,16 +127,19 @@ def run_daily_means(
     return start(writer, drain, interval_ms)
 
 
-def deduplicated_messages(messages: DataFrame, horizon: str | None = None) -> DataFrame:
-    """Messages with each (topic, value bytes) kept once.
+def deduplicated_readings(rows: DataFrame, horizon: str | None = None) -> DataFrame:
+    """Readings with each (topic, value bytes) kept once.
+
+    Only well-formed readings come here, so messages without a payload, which
+    would all share one key, take no part.
 
-    Without ``horizon`` every distinct message stays in state. With it, a
+    Without ``horizon`` every distinct reading stays in state. With it, a
     watermark on the message timestamp bounds the state: a replay arriving
     more than ``horizon`` after the original is no longer recognised.
     """
     if horizon:
-        return messages.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(["topic", "value"])
-    return messages.dropDuplicates(["topic", "value"])
+        return rows.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(["topic", "value"])
+    return rows.dropDuplicates(["topic", "value"])
 
 
 def run_rejects(messages: DataFrame, checkpoint: str, output: str, drain: bool = True, interval_ms: int | None = None) -> StreamingQuery:
@@ -156,14 +161,13 @@ def event_time_totals(messages: DataFrame, delay: str = "1 day") -> DataFrame:
     when the watermark (latest event time seen minus ``delay``) passes its
     end. Spark compares arriving readings with the watermark of the previous
     micro-batch, so a reading later than that is dropped, and a day already
-    emitted is never emitted again.
+    emitted is never emitted again. A reading whose hour is not a whole number
+    from 0 to 23 counts for the start of its day. Times are taken as UTC,
+    whatever the session's time zone is.
     """
-    r = readings(messages)
-    hour = strict_int(F.col("hour"))
-    event_time = F.try_make_timestamp(
-        F.year("date"), F.month("date"), F.dayofmonth("date"), hour, F.lit(0), F.lit(0)
-    )
-    timed = r.withColumn("event_time", event_time).filter(F.col("event_time").isNotNull())
+    hour = F.coalesce(F.when(strict_int(F.col("hour")).between(0, 23), strict_int(F.col("hour"))), F.lit(0))
+    event_time = F.timestamp_seconds(F.unix_date("date").cast("bigint") * 86400 + hour * 3600)
+    timed = readings(messages).withColumn("event_time", event_time)
     agg = (
         timed.withWatermark("event_time", delay)
         .groupBy("topic", F.window("event_time", "1 day").alias("w"))
@@ -173,7 +177,7 @@ def event_time_totals(messages: DataFrame, delay: str = "1 day") -> DataFrame:
             F.count("pm25").alias("valid_count"),
         )
     )
-    start_date = F.col("w.start").cast("date")
+    start_date = F.date_from_unix_date((F.unix_seconds("w.start") / 86400).cast("int"))
     return agg.select(
         "topic",
         F.concat_ws("/", F.year(start_date), F.month(start_date), F.dayofmonth(start_date)).alias("day"),

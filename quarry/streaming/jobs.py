@@ -17,9 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions import decode_int32_be, decode_utf8
 from quarry.plans import stream_path, table_path
-from quarry.plans.air_quality import DAILY_PATTERN, READING_PATTERN
+from quarry.plans.air_quality import READING_PATTERN
 from quarry.session import scratch_path
-from quarry.sources.topics import read_topic, read_topic_stream, subscribe
+from quarry.sources.topics import kafka_source_options, read_topic, read_topic_stream
 from quarry.streaming import daily, peaks
 from quarry.streaming.sinks import finish, first_rows, latest_rows
 
@@ -37,8 +37,12 @@ class AirQualityJob:
                 q.stop()
 
     def finish(self) -> None:
-        finish(self.means)
-        finish(self.rejects)
+        """Wait until both queries have ended; if one fails, stop the other and raise."""
+        try:
+            finish(self.means)
+            finish(self.rejects)
+        finally:
+            self.stop()
 
 
 def run_air_quality_job(
@@ -59,13 +63,11 @@ def run_air_quality_job(
 
     ``drain=True`` processes what is available and stops; otherwise the job
     runs a micro-batch every ``interval_ms`` milliseconds until stopped. The
-    consumer group names the checkpoint folders (and is the Kafka group id),
-    so a restart with the same group resumes where it stopped.
+    consumer group names the checkpoint folders, so a restart with the same
+    group resumes where it stopped. With Kafka, ``output_topic`` is the topic
+    all means go to; left empty, each station's means go to a topic of its own.
     """
-    opts = dict(options or {})
-    if fmt == "kafka":
-        opts.setdefault("subscribePattern", topic_pattern)
-        opts.setdefault("kafka.group.id", consumer_group)
+    opts = kafka_source_options(topic_pattern, options) if fmt == "kafka" else options
     messages = daily.reading_stream(spark, input_topics, topic_pattern, fmt, opts, max_files_per_trigger)
     root = f"{checkpoint_root.rstrip('/')}/{consumer_group}"
     means = daily.run_daily_means(
@@ -114,8 +116,7 @@ def stream_daily_mean(spark, data_dir):
 def stream_daily_mean_deduplicated(spark, data_dir):
     """Complete-day means of the stream with replayed messages counted once."""
     out, ckpt = scratch_path(spark, "dedup-means"), scratch_path(spark, "ckpt")
-    messages = daily.deduplicated_messages(_reading_stream(spark, data_dir))
-    finish(daily.run_daily_means(messages, ckpt, out))
+    finish(daily.run_daily_means(_reading_stream(spark, data_dir), ckpt, out, deduplicate=True))
     return first_rows(spark, out, daily.MEAN_SCHEMA, ["topic", "day"])
 
 
@@ -164,6 +165,6 @@ def air_quality_stream_job(spark, data_dir):
 def stream_yearly_peak(spark, data_dir):
     """The worst day of each topic and year, kept current as daily means arrive."""
     out, ckpt = scratch_path(spark, "peaks"), scratch_path(spark, "ckpt")
-    messages = subscribe(read_topic_stream(spark, stream_path(data_dir, "daily_topic")), DAILY_PATTERN)
+    messages = read_topic_stream(spark, stream_path(data_dir, "daily_topic"))
     finish(peaks.run_peaks(messages, ckpt, out))
     return latest_rows(spark, out, peaks.PEAK_SCHEMA, ["topic", "year"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,27 +68,24 @@ def start(writer, drain: bool = True, interval_ms: int | None = None) -> Streami
     return writer.start()
 
 
-def finish(query: StreamingQuery, timeout_s: float = 900.0, poll_s: float = 0.2, stop_when_idle: bool = False) -> None:
-    """Wait for a draining query to end, then make sure it is stopped.
+def finish(query: StreamingQuery, limit_s: float | None = None, poll_s: float = 0.2, stop_when_idle: bool = False) -> None:
+    """Wait for a draining query to end, however long it takes.
 
     A drain-mode query stops by itself once all available input is
     committed. A query with processing-time state timeouts keeps scheduling
     batches without input; pass ``stop_when_idle`` to stop it as soon as no
-    input is left and its latest batch read nothing. Every wait is bounded.
+    input is left and its latest batch read nothing. A caller that cannot wait
+    sets ``limit_s``: when it passes, the query is stopped and TimeoutError is
+    raised, so partial output is never taken for the whole.
     """
-    import time
-
-    deadline = time.monotonic() + timeout_s
+    deadline = None if limit_s is None else time.monotonic() + limit_s
     try:
-        while query.isActive and time.monotonic() < deadline:
-            if stop_when_idle:
-                progress = query.lastProgress
-                if (
-                    progress is not None
-                    and progress.get("numInputRows", 0) == 0
-                    and not query.status.get("isDataAvailable")
-                ):
-                    break
+        while query.isActive:
+            progress = query.lastProgress if stop_when_idle else None
+            if progress is not None and progress.get("numInputRows", 0) == 0 and not query.status.get("isDataAvailable"):
+                break
+            if deadline is not None and time.monotonic() >= deadline:
+                raise TimeoutError(f"the query was stopped after {limit_s} s, before it had read all input")
             time.sleep(poll_s)
     finally:
         if query.isActive:

@@ -39,7 +39,7 @@ def test_reading_checks(spark):
     messages = [
         msg(b"\xff\xfe,2010"),  # deliberately invalid UTF-8, made up for the test
         msg(reading_line(1, 2010, 1, 1, 0, 5).rsplit(",", 1)[0]),
-        msg("No,year,month,day,hour,pm25,DEWP,TEMP,PRES,cbwd,Iws,Is,Ir"),
+        msg("No,year,month,day,hour,pm25,dew,temp,press,dir,speed,snow,rain"),
         msg(reading_line(1, 2010, 2, 30, 0, 5)),
         msg(reading_line(1, 2010, 1, 1, 0, " 40")),
         msg(reading_line(1, 2010, 1, 1, 0, "12.5")),

@@ -78,7 +78,7 @@ def test_parse_matches_python_csv(spark, sf01):
     lines = spark.read.parquet(f"{sf01}/salary_lines.parquet").filter("line_no <> 1").collect()
     assert len(parsed) == len(lines)
     for line in lines:
-        fields = next(csv.reader(io.StringIO(line.line), escapechar="\\")) if line.line else []
+        fields = next(csv.reader(io.StringIO(line.line))) if line.line else []
         r = parsed[(line.file_name, line.line_no)]
         assert r.employeeName == (fields[0] or None if fields else None)
         assert r.jobTitle == (fields[1] or None if len(fields) > 1 else None)
