@@ -371,11 +371,6 @@ def daily_state_batch(spark, data_dir):
     return daily_state(_readings(spark, data_dir))
 
 
-def daily_mean_deduplicated_batch(spark, data_dir):
-    """Complete-day means with replayed messages counted once."""
-    return complete_days(daily_state(deduplicated(_readings(spark, data_dir))))
-
-
 def initial_state_batch(spark, data_dir):
     """Day totals plus the totals saved by an earlier run."""
     saved = spark.read.parquet(table_path(data_dir, "saved_state"))
