@@ -8,7 +8,9 @@ stands, the notice is compared exactly and then by bounded-error matching.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterable, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 import regex
@@ -72,29 +74,34 @@ class NoticeSearch:
 
     def __call__(self, words: str) -> list[Found]:
         """Each place where a notice stands, in ``words`` with a space before and after each word."""
-        found: dict[tuple[str, int], Found] = {}
+        found: list[Found] = []
         for label, notice, errors, parts, near in self.notices:
             for offset, part in parts:
                 at = words.find(part)
                 while at >= 0:
                     start = at - offset
                     if start > 0 and words.startswith(notice, start) and words[start - 1] == " " == words[start + len(notice)]:
-                        self._add(found, words, Found(label, notice, start, start + len(notice), 0))
+                        found.append(Found(label, notice, start, start + len(notice), 0))
                     elif errors:
                         match = near.search(words, max(0, start - errors - 1), start + len(notice) + errors + 1)
                         if match:
-                            self._add(found, words, Found(label, notice, *match.span(), sum(match.fuzzy_counts)))
+                            found.append(Found(label, notice, *match.span(), sum(match.fuzzy_counts)))
                     at = words.find(part, at + 1)
-        return sorted(found.values(), key=lambda x: (x.first_word, x.notice))
+        return self._in_words(found, words) if found else []
 
     @staticmethod
-    def _add(found: dict, words: str, place: Found) -> None:
-        """Keep the best match that begins at a word; places are given in words."""
-        text = words[place.first_word : place.words].strip()
-        first = words.count(" ", 0, place.first_word + 1) - 1
-        key = place.notice, first
-        if key not in found or place.edits < found[key].edits:
-            found[key] = Found(place.label, place.notice, first, text.count(" ") + 1, place.edits)
+    def _in_words(found: list[Found], words: str) -> list[Found]:
+        """The best match of each notice that begins at a word, with places given in words instead of characters."""
+        starts = list(accumulate((len(word) + 1 for word in words[1:-1].split(" ")), initial=1))
+        best: dict[tuple[str, int], Found] = {}
+        for place in found:
+            matched = words[place.first_word : place.words]
+            start, end = place.first_word + len(matched) - len(matched.lstrip()), place.words - len(matched) + len(matched.rstrip())
+            first = bisect_right(starts, start) - 1
+            key = place.notice, first
+            if key not in best or place.edits < best[key].edits:
+                best[key] = Found(place.label, place.notice, first, bisect_right(starts, end - 1) - first, place.edits)
+        return sorted(best.values(), key=lambda x: (x.first_word, x.notice))
 
 
 def notice_search(notices: Sequence[tuple[str, str]]):

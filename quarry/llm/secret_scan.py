@@ -28,7 +28,8 @@ KINDS = {
     "hex": (re.compile(r"[0-9a-f]{24,}"), 0, 24),
 }
 _ASSIGN_HINTS = (b"passw", b"secret", b"token", b"apikey", b"api_key")
-_ESCAPED = re.compile(r"\S*(?:%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})\S*")
+_ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
+_RUN = re.compile(r"\S+")
 _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
@@ -107,8 +108,8 @@ class Unwrapper:
 
     def __call__(self, layer: Layer) -> Iterator[Layer]:
         text = layer.text
-        if "%" in text or "\\u" in text or "\\x" in text:
-            for run in _ESCAPED.finditer(text):
+        if _ESCAPE.search(text):
+            for run in _RUN.finditer(text):
                 for pattern, decode in ((_URL, _from_url), (_UNICODE, _from_unicode)):
                     if pattern.search(run[0]):
                         plain, places = _unescape(run[0], pattern, decode)

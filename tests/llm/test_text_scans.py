@@ -122,3 +122,10 @@ def test_no_documents(spark, tmp_dir):
     table(spark, tmp_dir, [])
     for query in (licenses.document_licenses, secret_scan.document_secrets, quality.document_quality):
         assert query(spark, tmp_dir).count() == 0
+
+
+def test_long_texts_take_time_in_proportion():
+    # one run of two million characters beside an escape, and a notice repeated 50,000 times
+    assert secret_scan.find_secrets("%41 " + "~" * 2_000_000) == ([], 0)
+    search = licenses.NoticeSearch(licenses.PHRASES)
+    assert [x.first_word for x in search(" " + "the mit license " * 50_000)] == list(range(1, 150_000, 3))
