@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 import unicodedata
+from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
@@ -56,10 +57,12 @@ class TokenIds:
 
     def _part(self, part: str) -> bytes:
         letters = part if part.isascii() and part.isprintable() else self.byte_letters(part)[0][0]
-        return np.array([token.id for token in self.merges(letters)], "<u4").tobytes()
+        return array("I", [token.id for token in self.merges(letters)]).tobytes()
 
     def _word(self, word: str) -> bytes:
         if word.isascii():
+            if word.isalpha():
+                return self.parts[word.lower()]
             parts = self.split_ascii(word.lower())
         else:  # lower case is taken letter by letter, so a sigma stays the same at the end of a word
             parts = self.split(unicodedata.normalize("NFC", word).replace("\u03a3", "\u03c3").lower())
