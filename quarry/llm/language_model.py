@@ -1,17 +1,17 @@
-"""Score texts with a context tree over the bytes of their words.
+"""Score texts with a context tree over their bytes.
 
 Each byte is eight binary decisions, and each decision is predicted from the
-bytes before it. At every depth of context a Krichevsky-Trofimov estimate
-counts the decisions seen there; context-tree weighting mixes the depths by how
-well each one explains the training text. A word's context begins with spaces,
-so a word scores the same wherever it stands: every distinct word is scored
-once, and a text's score is the sum over its words and its end.
+bytes before it, also those of the words before. At every depth of context a
+Krichevsky-Trofimov estimate counts the decisions seen there; context-tree
+weighting mixes the depths by how well each one explains the training text.
+Texts are dealt into chunks of bounded size, which look up each of their
+contexts once.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -30,12 +30,38 @@ DEPTH = 4
 END = b"\n"
 #: Words that every task knows by heart, the most frequent ones; all others are looked up by a join.
 FREQUENT = 1 << 16
-BUCKET_WORDS = 1 << 16
 FLUSH_WORDS = 1 << 18
+#: A chunk is full at so many bytes; each text counts as ROW_BYTES more than it has.
+CHUNK_BYTES = 1 << 24
+ROW_BYTES = 64
+#: How many bytes are turned into contexts at once.
+PORTION = 1 << 20
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """How often each word of ``docs`` (held_out, text) stands in training texts; 0 for words only held-out texts have."""
+def running_texts(docs: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, held_out, text) with each text as the bytes to predict, and the chunk it is dealt to.
+
+    These bytes are the words in lower case, a space after each, and the end.
+    Texts of a chunk follow each other.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, size = TaskContext.get().partitionId() << 32, 0
+        for batch in batches:
+            runs, chunks = [], []
+            for text in texts(batch, 2):
+                runs.append(b" ".join([*text.encode().translate(LOWER).split(), END]))
+                chunks.append(first + size // CHUNK_BYTES)
+                size += len(runs[-1]) + ROW_BYTES
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(runs, pa.binary()), pa.array(chunks, pa.int64())], ["doc_id", "held_out", "text", "chunk"])
+
+    key_type = docs.schema["doc_id"].dataType.simpleString()
+    runs = docs.select("doc_id", "held_out", "text").mapInArrow(run, f"doc_id {key_type}, held_out boolean, text binary, chunk long")
+    return runs.withColumn("row", F.monotonically_increasing_id())
+
+
+def word_counts(runs: DataFrame) -> DataFrame:
+    """How often each word of ``runs`` (held_out, text) stands in training texts; 0 for words only held-out texts have."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush() -> pa.RecordBatch:
@@ -45,32 +71,66 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
         seen, held = Counter(), set()
         for batch in batches:
-            for held_out, text in zip(batch.column(0).to_pylist(), texts(batch), strict=True):
-                words = text.encode().translate(LOWER).split()
-                (held if held_out else seen).update(words)
-                (held if held_out else seen).update((END,))
+            for held_out, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                (held if held_out else seen).update(text.as_py().split(b" "))
                 if len(seen) + len(held) > FLUSH_WORDS:
                     yield flush()
                     seen, held = Counter(), set()
         yield flush()
 
-    return docs.select("held_out", "text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return runs.select("held_out", "text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def contexts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte to predict, DEPTH bytes of context and itself as one number; and the number of such bytes per word.
+class Portion(NamedTuple):
+    """Some of the bytes to predict: the places of the texts they are from, how many are from each, and the grams.
 
-    A word is followed by a space, the end of a text by nothing.
+    A gram is DEPTH bytes of context and the byte itself as one number.
     """
-    lead = b" " * DEPTH
-    data = np.frombuffer(b"".join(lead + word + (b"" if word == END else b" ") for word in words), np.uint8)
-    sizes = np.fromiter((len(word) + (word != END) for word in words), np.int64, len(words))
+
+    owners: list[int]
+    sizes: np.ndarray
+    grams: np.ndarray
+
+
+def portions(runs: Iterable[bytes]) -> Iterator[Portion]:
+    """All bytes of ``runs`` to predict; spaces stand before the first one of each text."""
+    owners, parts, size = [], [], 0
+    for owner, run in enumerate(runs):
+        data = b" " * DEPTH + run
+        for start in range(0, len(run), PORTION):
+            owners.append(owner)
+            parts.append(data[start : start + PORTION + DEPTH])
+            size += len(parts[-1])
+            if size >= PORTION:
+                yield _portion(owners, parts)
+                owners, parts, size = [], [], 0
+    if parts:
+        yield _portion(owners, parts)
+
+
+def _portion(owners: list[int], parts: list[bytes]) -> Portion:
+    data = np.frombuffer(b"".join(parts), np.uint8)
     grams = np.zeros(len(data), np.int64)
     for back in range(DEPTH + 1):
         grams[back:] |= data[: len(data) - back].astype(np.int64) << (8 * back)
-    first = np.cumsum(sizes + DEPTH) - sizes
-    place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes) + np.repeat(first, sizes)
-    return grams[place], sizes
+    sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+    predicted = np.ones(len(data), bool)
+    predicted[((np.cumsum(sizes) - sizes)[:, None] + np.arange(DEPTH)).ravel()] = False
+    return Portion(owners, sizes - DEPTH, grams[predicted])
+
+
+def chunk_grams(runs: DataFrame) -> DataFrame:
+    """The grams of each chunk of ``runs`` and how often they stand in its training texts, counted per Arrow batch."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for (chunk, held_out), rows in batch.to_pandas().groupby(["chunk", "held_out"]):
+                found = [np.unique(portion.grams, return_counts=True) for portion in portions(rows["text"])]
+                grams, at = np.unique(np.concatenate([names for names, _ in found]), return_inverse=True)
+                n = np.bincount(at, np.concatenate([times for _, times in found])).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(grams), chunk)), pa.array(grams), pa.array(n * (not held_out))], ["chunk", "gram", "n"])
+
+    return runs.select("chunk", "held_out", "text").mapInArrow(count, "chunk long, gram long, n long")
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -172,38 +232,27 @@ def _gram_scores(rows: pd.DataFrame, top: TopLevels) -> pd.DataFrame:
     return pd.DataFrame({"gram": grams, "score": np.log10(np.where(bits, rate, 1 - rate)).reshape(-1, 8).sum(1)})
 
 
-def score_words(words: DataFrame) -> DataFrame:
-    """``words`` (word, n) with the log10 probability of each word under the tree that the counts ``n`` make.
+def gram_scores(uses: DataFrame) -> DataFrame:
+    """The log10 probability of each gram of ``uses`` (gram, n) under the tree that the counts ``n`` make.
 
-    The words are dealt into buckets of bounded size, which look up each
-    context once. Contexts are dealt by their last two bytes, so that a task
-    never holds more than 2^24 of them, however large the corpus is.
+    Contexts are dealt by their last two bytes, so that a task never holds more
+    than 2^24 of them, however large the corpus is.
     """
-    spark = words.sparkSession
-    buckets = max(1, -(-words.count() // BUCKET_WORDS))
-    words = words.withColumn("bucket", F.pmod(F.xxhash64("word"), F.lit(buckets)))
-
-    def gather(rows: pd.DataFrame) -> pd.DataFrame:
-        grams, sizes = contexts(rows["word"].tolist())
-        names, at = np.unique(grams, return_inverse=True)
-        n = np.bincount(at, np.repeat(rows["n"].to_numpy(), sizes), len(names))
-        return pd.DataFrame({"bucket": rows["bucket"].iloc[0], "gram": names, "n": n.astype(np.int64)})
-
-    uses = materialize(spark, words.groupBy("bucket").applyInPandas(gather, "bucket long, gram long, n long"), "word-contexts")
+    spark = uses.sparkSession
     grams = materialize(spark, uses.groupBy("gram").agg(F.sum("n").alias("n")), "contexts")
     nearby = grams.groupBy(F.shiftright("gram", 8).bitwiseAND(F.lit(0xFFFF)))
     shallow = nearby.applyInPandas(_shallow_rows, "node long, zeros double, ones double, mixed double")
     top = spark.sparkContext.broadcast(_top_levels(shallow.groupBy("node").agg(F.sum("zeros"), F.sum("ones"), F.sum("mixed")).collect()))
-    scores = nearby.applyInPandas(lambda rows: _gram_scores(rows, top.value), "gram long, score double")
-    found = uses.select("bucket", "gram").join(materialize(spark, scores, "context-scores"), "gram")
+    return materialize(spark, nearby.applyInPandas(lambda rows: _gram_scores(rows, top.value), "gram long, score double"), "context-scores")
 
-    def total(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        known = known.sort_values("gram")
-        grams, sizes = contexts(rows["word"].tolist())
-        each = known["score"].to_numpy()[np.searchsorted(known["gram"].to_numpy(), grams)]
-        return rows[["word", "n"]].assign(score=np.add.reduceat(each, np.cumsum(sizes) - sizes))
 
-    return words.groupBy("bucket").cogroup(found.groupBy("bucket")).applyInPandas(total, "word binary, n long, score double")
+def run_scores(runs: list[bytes], grams: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """The sum over each text's bytes, from the scores of all their grams; a gram may be listed more than once."""
+    grams, first = np.unique(grams, return_index=True)
+    index, scores, total = pd.Index(grams), scores[first], np.zeros(len(runs))
+    for owners, sizes, found in portions(runs):
+        np.add.at(total, owners, np.add.reduceat(scores[index.get_indexer(found)], np.cumsum(sizes) - sizes))
+    return total
 
 
 class Frequent(dict):
@@ -223,36 +272,36 @@ def score_texts(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score.
     """
     spark = docs.sparkSession
-    counts = materialize(spark, word_counts(docs), "word-counts")
+    runs = materialize(spark, running_texts(docs), "texts")
+    counts = materialize(spark, word_counts(runs), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    scored = materialize(spark, score_words(counts), "word-scores")
-    top = scored.orderBy(F.desc("n"), "word").limit(frequent).collect()
-    shared = spark.sparkContext.broadcast((Frequent({bytes(row.word): i for i, row in enumerate(top)}), np.array([(row.n > 0, np.log10((row.n + 1) / (tokens + distinct + 1)), row.score) for row in top]).reshape(-1, 3)))
+    top = counts.orderBy(F.desc("n"), "word").limit(frequent).collect()
+    shared = spark.sparkContext.broadcast((Frequent({bytes(row.word): i for i, row in enumerate(top)}), np.array([(row.n > 0, np.log10((row.n + 1) / (tokens + distinct + 1))) for row in top]).reshape(-1, 2)))
+    uses = materialize(spark, chunk_grams(runs), "chunk-contexts")
+    found = uses.select("chunk", "gram").join(gram_scores(uses), "gram")
 
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row with the sum over a text's frequent words, and one for each other word."""
+    def look_up(chunk: pa.Table, known: pa.Table) -> pa.Table:
+        """A row with a text's score and the sum over its frequent words, and one for each other word."""
         places, values = shared.value
-        row = TaskContext.get().partitionId() << 40
-        for batch in batches:
-            out: list[tuple] = []
-            for key, held_out, text in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), texts(batch), strict=True):
-                words = [*text.encode().translate(LOWER).split(), END]
-                at = np.fromiter(map(places.__getitem__, words), np.int64, len(words))
-                known, base, score = values[at[at >= 0]].sum(0).tolist()
-                # no word holds a space, so this row finds no partner and lands anywhere
-                out.append((row, b" %d" % row, 1, key, held_out, len(words), int(known), base, score))
-                rest = Counter([words[i] for i in np.flatnonzero(at < 0)])
-                out += [(row, word, times, None, None, None, None, None, None) for word, times in rest.items()]
-                row += 1
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*out, strict=True), kinds, strict=True)], names)
+        out: list[tuple] = []
+        texts = chunk["text"].to_pylist()
+        scores = run_scores(texts, known["gram"].to_numpy(), known["score"].to_numpy()).tolist()
+        for row, key, held_out, text, score in zip(*(chunk[name].to_pylist() for name in ("row", "doc_id", "held_out")), texts, scores, strict=True):
+            words = text.split(b" ")
+            at = np.fromiter(map(places.__getitem__, words), np.int64, len(words))
+            seen, base = values[at[at >= 0]].sum(0).tolist()
+            # no word holds a space, so this row finds no partner and lands anywhere
+            out.append((row, b" %d" % row, 1, key, held_out, len(words), int(seen), base, score))
+            rest = Counter([words[i] for i in np.flatnonzero(at < 0)])
+            out += [(row, word, times, None, None, None, None, None, None) for word, times in rest.items()]
+        kinds = [pa.int64(), pa.binary(), pa.int64(), chunk["doc_id"].type, pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+        return pa.table([pa.array(x, kind) for x, kind in zip(zip(*out, strict=True), kinds, strict=True)], names)
 
     key_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"row long, word binary, times long, doc_id {key_type}, held_out boolean, n_tokens long, known long, base double, score double"
     names = [field.split()[0] for field in schema.split(", ")]
-    kinds = [pa.int64(), pa.binary(), pa.int64(), None, pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-    rows = docs.select("doc_id", "text", "held_out").mapInArrow(look_up, schema)
-    rows = rows.join(scored.select("word", "n", F.col("score").alias("word_score")), "word", "left")
+    rows = runs.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(look_up, schema)
+    rows = rows.join(counts, "word", "left")
     times = F.when(F.col("n_tokens").isNull(), F.col("times"))
     return rows.groupBy("row").agg(
         F.max("doc_id").alias("doc_id"),
@@ -261,7 +310,7 @@ def score_texts(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
         F.sum(F.coalesce("known", F.when(F.col("n") > 0, times), F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         F.sum(F.coalesce("base", times * F.log10((F.col("n") + 1) / F.lit(tokens + distinct + 1)))).alias("base_score"),
-        F.sum(F.coalesce("score", times * F.col("word_score"))).alias("score"),
+        F.sum("score").alias("score"),
     ).drop("row")
 
 

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 
 import corpus_pipeline
+from quarry.llm import language_model
 from quarry.llm.components import connected_components
 from quarry.llm.language_model import document_scores, score_texts
 from quarry.llm.near_duplicates import near_duplicates
@@ -68,20 +69,20 @@ def test_connected_components(spark):
     assert found == {**dict.fromkeys(range(41), 0), 50: 50, 60: 50, 100: 50}
 
 
-def tree_score(words, train, depth=4):
-    """Context-tree weighting by the textbook recursion, for the words of one text."""
+def tree_score(text, train, depth=4):
+    """Context-tree weighting by the textbook recursion, for the bytes of one text."""
     zeros_ones = defaultdict(lambda: [0, 0])
 
-    def steps(word):
-        text = " " * depth + word + ("" if word == "\n" else " ")
+    def steps(text):
+        text = " " * depth + text
         for i in range(depth, len(text)):
             for bit in range(8):
                 yield text[i - depth : i], ord(text[i]) >> (8 - bit) | 1 << bit, ord(text[i]) >> (7 - bit) & 1
 
-    for word, n in train.items():
-        for context, node, bit in steps(word):
+    for other in train:
+        for context, node, bit in steps(other):
             for d in range(depth + 1):
-                zeros_ones[context[depth - d :], node][bit] += n
+                zeros_ones[context[depth - d :], node][bit] += 1
     children = defaultdict(set)
     for context, node in zeros_ones:
         if context:
@@ -103,15 +104,14 @@ def tree_score(words, train, depth=4):
         return memory[context, node]
 
     total = 0.0
-    for word in words:
-        for context, node, bit in steps(word):
-            rate = None
-            for d in range(depth, -1, -1):
-                a, b = zeros_ones.get((context[depth - d :], node), (0, 0))
-                one = (b + 0.5) / (a + b + 1)
-                share = 1 if rate is None else math.exp(own(context[depth - d :], node) - math.log(2) - mixed(context[depth - d :], node))
-                rate = share * one + (1 - share) * (rate or 0)
-            total += math.log10(rate if bit else 1 - rate)
+    for context, node, bit in steps(text):
+        rate = None
+        for d in range(depth, -1, -1):
+            a, b = zeros_ones.get((context[depth - d :], node), (0, 0))
+            one = (b + 0.5) / (a + b + 1)
+            share = 1 if rate is None else math.exp(own(context[depth - d :], node) - math.log(2) - mixed(context[depth - d :], node))
+            rate = share * one + (1 - share) * (rate or 0)
+        total += math.log10(rate if bit else 1 - rate)
     return total
 
 
@@ -131,7 +131,21 @@ def test_scores(spark, tmp_dir, monkeypatch):
         assert (row.held_out, row.n_tokens, row.n_known, row.train_tokens) == (held[key], len(words), sum(w in train for w in words), n)
         assert math.isclose(row.base_score, sum(math.log10((train[w] + 1) / (n + len(train) + 1)) for w in words), rel_tol=1e-9)
         if key % 5 == 0 or key > 49:
-            assert math.isclose(row.score, tree_score(words, train), rel_tol=1e-6)
+            assert math.isclose(row.score, tree_score(" ".join(words), [" ".join(tokens[k]) for k in tokens if not held[k]]), rel_tol=1e-6)
+
+
+def test_scores_depend_on_the_order_of_words(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "CHUNK_BYTES", 500)
+    rows = [(i, False, "one two three four " * 5) for i in range(20)] + [(20, True, "one two three four"), (21, True, "three one four two")]
+    found = {r.doc_id: r for r in score_texts(spark.createDataFrame(rows, "doc_id long, held_out boolean, text string")).collect()}
+    assert found[20].base_score == found[21].base_score and found[20].score > found[21].score + 1
+
+
+def test_long_texts_are_cut_without_loss(monkeypatch):
+    texts = [b"abcdefghij" * 9, b"\n", b"klm \n"]
+    whole = np.concatenate([x.grams for x in language_model.portions(texts)])
+    monkeypatch.setattr(language_model, "PORTION", 7)
+    assert np.array_equal(whole, np.concatenate([x.grams for x in language_model.portions(texts)]))
 
 
 def test_vector_search(spark):
