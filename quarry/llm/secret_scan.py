@@ -33,6 +33,9 @@ _RUN = re.compile(r"\S+")
 _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Base64 in lines; a line break may also be written as it is in JSON strings.
+_WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:[^\S\n]*+(?:\n|(?:\\r)?\\n)[^\S\n]*+[A-Za-z0-9+/_-]++)++={0,2}")
+_CODE = re.compile(r"(?:(?<=\\n)|(?<![\\A-Za-z0-9+/_-]))[A-Za-z0-9+/_-]+={0,2}")
 #: Compressed data that would unfold to more than this is not opened, but counted.
 LARGEST_LAYER = 1 << 26
 FINDINGS = "spans array<struct<kind:string,start:long,end:long,depth:int>>, unopened int"
@@ -100,6 +103,30 @@ def _readable(data: bytes) -> str | None:
     return text if text and not re.search(r"[\x00-\x08\x0E-\x1F\x7F]", text) else None
 
 
+def _unwrapped(text: str) -> Iterator[tuple[str, int, int]]:
+    """Base64 that goes over several lines, without the line breaks, and its start and end.
+
+    All lines are equally long but the last, and the first if it begins after
+    other text. A shorter line before or after the equal ones may as well be
+    plain text, so they are given with and without it.
+    """
+    for block in _WRAPPED.finditer(text):
+        lines = [(line[0], *line.span()) for line in _CODE.finditer(text, *block.span())]
+        sizes = [len(code) for code, _, _ in lines]
+        first = 0
+        while first < len(lines):
+            last = first
+            while last + 1 < len(lines) and sizes[last + 1] == sizes[first]:
+                last += 1
+            before = first > 0 and sizes[first - 1] < sizes[first]
+            after = last + 1 < len(lines) and sizes[last + 1] < sizes[first]
+            for a in {first, first - before}:
+                for b in {last, last + after}:
+                    if a < b:
+                        yield "".join(code for code, _, _ in lines[a : b + 1]), lines[a][1], lines[b][2]
+            first = last + 1
+
+
 class Unwrapper:
     """Gives the layers inside a layer; counts those too large to open."""
 
@@ -114,8 +141,8 @@ class Unwrapper:
                     if pattern.search(run[0]):
                         plain, places = _unescape(run[0], pattern, decode)
                         yield Layer(plain, layer.depth + 1, self._exact(layer, run.start(), places))
-        for run in _BASE64.finditer(text):
-            code = run[0].rstrip("=").translate(str.maketrans("-_", "+/"))
+        for code, start, end in (*((run[0], *run.span()) for run in _BASE64.finditer(text)), *_unwrapped(text)):
+            code = code.rstrip("=").translate(str.maketrans("-_", "+/"))
             try:
                 data = _inflate(base64.b64decode(code + "=" * (-len(code) % 4)))
             except binascii.Error:
@@ -123,7 +150,7 @@ class Unwrapper:
             if data is None:
                 self.unopened += 1
             elif (plain := _readable(data)) is not None:
-                yield Layer(plain, layer.depth + 1, lambda start, end, whole=layer.origin(*run.span()): whole)
+                yield Layer(plain, layer.depth + 1, lambda start, end, whole=layer.origin(start, end): whole)
 
     @staticmethod
     def _exact(layer: Layer, base: int, places: list[int]) -> Callable[[int, int], tuple[int, int]]:

@@ -86,6 +86,21 @@ def test_hidden_secrets_are_found_where_they_stand(hide):
     assert SECRET not in text and secret_scan.find_secrets(secret_scan.redact(text))[0] == []
 
 
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+@pytest.mark.parametrize("width", [64, 76])
+@pytest.mark.parametrize("line_break", ["\n", "\r\n", "\n  ", "\\n"])
+def test_secrets_in_wrapped_base64(pack, width, line_break):
+    dice = random.Random(5)
+    plain = " ".join(f"é{dice.randrange(10**9)}" for _ in range(30)) + f" {SECRET} " + "é" * 40
+    for shift in range(0, 60, 7):
+        code = base64.b64encode(pack(("x" * shift + plain).encode())).decode()
+        lines = line_break.join(code[i : i + width] for i in range(0, len(code), width))
+        text = f"-----BEGIN CERTIFICATE-----{line_break}{lines}{line_break}after{line_break}it"
+        start = text.index(lines)
+        assert any(kind == "assign" and (a, b) == (start, start + len(lines)) for kind, a, b, _ in secret_scan.find_secrets(text)[0])
+        assert secret_scan.find_secrets(secret_scan.redact(text))[0] == []
+
+
 def test_encodings_that_repeat_end():
     assert secret_scan.find_secrets("%25" * 50 + " %41" * 50) == ([], 0)
 
@@ -127,5 +142,6 @@ def test_no_documents(spark, tmp_dir):
 def test_long_texts_take_time_in_proportion():
     # one run of two million characters beside an escape, and a notice repeated 50,000 times
     assert secret_scan.find_secrets("%41 " + "~" * 2_000_000) == ([], 0)
+    assert secret_scan.find_secrets("z" * 2_000_000 + "\n" + "z" * 2_000_000) == ([], 0)
     search = licenses.NoticeSearch(licenses.PHRASES)
     assert [x.first_word for x in search(" " + "the mit license " * 50_000)] == list(range(1, 150_000, 3))
