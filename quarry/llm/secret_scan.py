@@ -1,9 +1,9 @@
 """Find secrets in texts, also inside encoded and compressed parts of them.
 
-A worklist starts with the text. Each layer is scanned, and each part of it
-that is URL-encoded, holds Unicode escapes, or is base64 (of text or of zlib
-or gzip data) becomes a further layer, until nothing new turns up. Findings in
-a layer are reported where their encoded form stands in the text.
+A worklist starts with the text. Each layer is scanned. The layer with all its
+URL and Unicode escapes decoded becomes a further layer, and so does each part
+that is base64 (of text or of zlib or gzip data), until nothing new turns up.
+Findings in a layer are reported where their encoded form stands in the text.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import base64
 import binascii
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -28,10 +29,8 @@ KINDS = {
     "hex": (re.compile(r"[0-9a-f]{24,}"), 0, 24),
 }
 _ASSIGN_HINTS = (b"passw", b"secret", b"token", b"apikey", b"api_key")
-_ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
-_RUN = re.compile(r"\S+")
-_URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-_UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
+#: URL escapes in a row, or Unicode escapes in a row.
+_ESCAPES = re.compile(r"((?:%[0-9A-Fa-f]{2})+)|(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 #: Base64 in lines; a line break may also be written as it is in JSON strings.
 _WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:[^\S\n]*+(?:\n|(?:\\r)?\\n)[^\S\n]*+[A-Za-z0-9+/_-]++)++={0,2}")
@@ -59,18 +58,31 @@ def scan(text: str) -> Iterator[tuple[str, int, int]]:
                 yield kind, *match.span()
 
 
-def _unescape(part: str, pattern: re.Pattern, decode: Callable[[str], str]) -> tuple[str, list[int]]:
-    """The decoded part, and for each of its characters, and its end, the place in ``part``."""
-    out, places, done = [], [], 0
-    for match in pattern.finditer(part):
-        plain, text = part[done : match.start()], decode(match[0])
-        out += [plain, text]
-        places += range(done, match.start())
-        step = len(match[0]) / max(1, len(text))
-        places += [match.start() + int(i * step) for i in range(len(text))]
+def _unescape(text: str) -> tuple[str, Callable[[int], int]]:
+    """``text`` with its escapes decoded, and a function that gives the place in ``text`` of a place there."""
+    out, size, done = [], 0, 0
+    # where each part begins in the decoded text and in ``text``, and how long a character of it is there
+    begins, origins, steps = [], [], []
+
+    def add(part: str, origin: int, length: int) -> None:
+        nonlocal size
+        out.append(part)
+        begins.append(size)
+        origins.append(origin)
+        steps.append(length / max(1, len(part)))
+        size += len(part)
+
+    for match in _ESCAPES.finditer(text):
+        add(text[done : match.start()], done, match.start() - done)
+        add((_from_url if match[1] else _from_unicode)(match[0]), match.start(), len(match[0]))
         done = match.end()
-    out.append(part[done:])
-    return "".join(out), [*places, *range(done, len(part) + 1)]
+    add(text[done:], done, len(text) - done)
+
+    def place(at: int) -> int:
+        part = bisect_right(begins, at) - 1
+        return origins[part] + int((at - begins[part]) * steps[part])
+
+    return "".join(out), place
 
 
 def _from_url(run: str) -> str:
@@ -135,12 +147,9 @@ class Unwrapper:
 
     def __call__(self, layer: Layer) -> Iterator[Layer]:
         text = layer.text
-        if _ESCAPE.search(text):
-            for run in _RUN.finditer(text):
-                for pattern, decode in ((_URL, _from_url), (_UNICODE, _from_unicode)):
-                    if pattern.search(run[0]):
-                        plain, places = _unescape(run[0], pattern, decode)
-                        yield Layer(plain, layer.depth + 1, self._exact(layer, run.start(), places))
+        if _ESCAPES.search(text):
+            plain, place = _unescape(text)
+            yield Layer(plain, layer.depth + 1, lambda start, end: layer.origin(place(start), place(end)))
         for code, start, end in (*((run[0], *run.span()) for run in _BASE64.finditer(text)), *_unwrapped(text)):
             code = code.rstrip("=").translate(str.maketrans("-_", "+/"))
             try:
@@ -152,10 +161,6 @@ class Unwrapper:
             elif (plain := _readable(data)) is not None:
                 yield Layer(plain, layer.depth + 1, lambda start, end, whole=layer.origin(start, end): whole)
 
-    @staticmethod
-    def _exact(layer: Layer, base: int, places: list[int]) -> Callable[[int, int], tuple[int, int]]:
-        return lambda start, end: layer.origin(base + places[start], base + places[end])
-
 
 def find_secrets(text: str) -> tuple[list[tuple[str, int, int, int]], int]:
     """All secrets (kind, start, end, depth) of ``text`` by start and kind, and the number of unopened parts.

@@ -101,6 +101,14 @@ def test_secrets_in_wrapped_base64(pack, width, line_break):
         assert secret_scan.find_secrets(secret_scan.redact(text))[0] == []
 
 
+@pytest.mark.parametrize("text", ['"password": "\\u0068unter2222"', "token = %61bcdef12", "x%20y \\x70assword = %68unter2222"])
+def test_escaped_secrets_apart_from_their_keys(text):
+    # made up for the test
+    (span,), _ = secret_scan.find_secrets(f"é %41 {text} after")
+    assert span[0] == "assign" and span[2] == 6 + len(text.rstrip('"'))
+    assert not re.search("unter|cdef", secret_scan.redact(text)) and secret_scan.redact(f"{text} after").endswith(" after")
+
+
 def test_encodings_that_repeat_end():
     assert secret_scan.find_secrets("%25" * 50 + " %41" * 50) == ([], 0)
 
