@@ -26,8 +26,11 @@ PHRASES = (
     ("apache", "apache license"),
     ("gpl", "general public license"),
 )
-#: Label and longer notice, as words in lower case.
+#: Other spellings of "license" after a name too short to allow errors in.
+SPELLINGS = ("licence", "licensed", "licenced", "licenses", "licences", "lisence", "lisense", "liscence", "liscense", "licens", "licese", "lincense")
+#: Label and notice, as words in lower case.
 NOTICES = (
+    *((name, f"{name} {spelling}") for name in ("mit", "apache") for spelling in SPELLINGS),
     ("mit", "released under the mit license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy"),
     ("apache", "licensed under the apache license version 2 0"),
@@ -36,6 +39,14 @@ NOTICES = (
     ("bsd", "redistribution and use in source and binary forms with or without modification"),
     ("mpl", "subject to the terms of the mozilla public license"),
     ("cc", "licensed under a creative commons attribution"),
+    ("cc", "creative commons attribution"),
+    ("cc", "creative commons zero"),
+    ("cc", "creativecommons org licenses"),
+    ("cc", "creativecommons org publicdomain"),
+    ("cc", "licensed under cc by"),
+    *(("cc", f"cc by {version}") for version in ("1 0", "2 0", "2 5", "3 0", "4 0")),
+    *(("cc", f"cc by {terms}") for terms in ("nc", "nd", "sa")),
+    ("cc", "cc0"),
 )
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
 _BREAKS = bytes(byte for byte in range(128) if not chr(byte).isalnum())

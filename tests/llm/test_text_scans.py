@@ -56,6 +56,22 @@ def test_notices_with_errors():
     assert search(" permission was never granted to any person ") == []
 
 
+@pytest.mark.parametrize(("text", "label"), [
+    ("licensed under cc by nc 4 0", "cc"),
+    ("cc by 4 0", "cc"),
+    ("cc by nc sa 3 0", "cc"),
+    ("cc0 1 0", "cc"),
+    ("https creativecommons org licenses by 4 0", "cc"),
+    ("mit licence", "mit"),
+    ("apache licence 2 0", "apache"),
+    ("gnu general public licence", "gpl"),
+])
+def test_short_notices(text, label):
+    search = licenses.NoticeSearch(licenses.PHRASES + licenses.NOTICES)
+    assert {x.label for x in search(f" x {text} y ")} == {label}
+    assert search(" it was sent to me in cc by mistake and they limit licences ") == []
+
+
 def test_secrets(spark, tmp_dir):
     found = {r.doc_id: r for r in secret_scan.document_secrets(spark, table(spark, tmp_dir)).collect()}
     assign = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
