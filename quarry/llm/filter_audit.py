@@ -10,10 +10,14 @@ depends on the number of filters alone, not on that of the documents.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+import string
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from quarry.plans import table_path
 
@@ -62,37 +66,50 @@ def filter_orders(cells: DataFrame, letters: str) -> DataFrame:
     return spark.sql(FILTER_ORDERS_SQL, filters=filters, cells=cells, masks=1 << len(letters), count=len(letters))
 
 
-def text_failures(text: Column) -> dict[str, Column]:
-    """The filters that look at one text, by letter; each is true for a text that fails.
+CAPITALS = string.ascii_uppercase.encode()
+NOT_CAPITALS = bytes(set(range(256)) - set(CAPITALS))
+MARKS = re.compile(rb"[#$%&*|]")
+
+
+def failed_filters(text: str) -> int:
+    """The filters that a text fails, as bits: bit 0 for A, bit 1 for B and so on.
 
     A: fewer than 100 words. B: fewer than 80 percent of the words are
     distinct. C: more than 10 percent of the characters are capitals A to Z.
     D: a character that hints at code or tables.
     """
-    words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
-    capitals = F.length(F.regexp_replace(text, "[^A-Z]+", ""))
-    return {
-        "A": F.size(words) < 100,
-        "B": 100 * F.size(F.array_distinct(words)) < 80 * F.size(words),
-        "C": 100 * capitals.cast("long") > 10 * F.length(text),
-        "D": text.rlike(r"[#$%&*|]"),
-    }
+    data = text.encode()
+    words = data.split()
+    failures = (
+        len(words) < 100,
+        100 * len(set(words)) < 80 * len(words),
+        100 * len(data.translate(None, NOT_CAPITALS)) > 10 * len(text),
+        MARKS.search(data) is not None,
+    )
+    return sum(failed << i for i, failed in enumerate(failures))
+
+
+@F.arrow_udf(IntegerType())
+def text_mask(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """``failed_filters`` of each text; a null text counts as an empty one."""
+    for batch in batches:
+        yield pa.array((failed_filters(text.as_py() or "") for text in batch), pa.int32())
 
 
-def failure_cells(docs: DataFrame, labels: DataFrame, failures: Mapping[str, Column], text: str = "text", part: str = "lang") -> DataFrame:
-    """Documents counted by part and by the filters they fail; the last filter is being a copy.
+def failure_cells(docs: DataFrame, labels: DataFrame, mask: Column, copy_bit: int) -> DataFrame:
+    """``docs`` (doc_id, lang, text) counted by language and by the filters they fail.
 
-    ``failures`` are conditions on columns of ``docs`` that depend on the text
-    alone. A copy has the same text as a document with a smaller doc_id; of
-    rows that repeat both, one counts as the original. A null part counts as
-    an empty one. A document with no labels, or null ones, is neither good nor
-    toxic; of several labels the highest counts.
+    ``mask`` holds a bit for each filter that a text fails; ``copy_bit`` is
+    added for copies. A copy has the same text as a document with a smaller
+    doc_id; of rows that repeat both, one counts as the original. A null text
+    or language counts as an empty one. A document with no labels, or null
+    ones, is neither good nor toxic; of several labels the highest counts.
 
     Copies are counted together before they are compared, so a text with very
     many copies takes no more room than others.
     """
-    mask = sum((F.when(failed, 1 << i).otherwise(0) for i, failed in enumerate(failures.values())), F.lit(0))
-    rows = docs.select("doc_id", F.coalesce(part, F.lit("")).alias("part"), F.sha2(F.col(text).cast("binary"), 256).alias("digest"), mask.alias("mask"))
+    digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    rows = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("part"), digest.alias("digest"), mask.alias("mask"))
     marks = labels.groupBy("doc_id").agg(
         F.coalesce(F.max(F.col("quality") == 1), F.lit(False)).cast("int").alias("good"),
         F.coalesce(F.max(F.col("toxic") == 1), F.lit(False)).cast("int").alias("toxic"),
@@ -104,7 +121,7 @@ def failure_cells(docs: DataFrame, labels: DataFrame, failures: Mapping[str, Col
     alike = alike.withColumn("originals", originals).withColumn("copies", F.col("documents") - F.col("originals"))
     cells = F.array(
         F.struct("mask", F.col("originals").alias("documents")),
-        F.struct((F.col("mask") + (1 << len(failures))).alias("mask"), F.col("copies").alias("documents")),
+        F.struct((F.col("mask") + copy_bit).alias("mask"), F.col("copies").alias("documents")),
     )
     return (
         alike.select("part", "good", "toxic", F.explode(cells).alias("cell"))
@@ -119,6 +136,6 @@ def failure_cells(docs: DataFrame, labels: DataFrame, failures: Mapping[str, Col
 
 def document_filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five filters A to E over all documents, language by language, in all 120 orders."""
-    docs = spark.read.parquet(table_path(data_dir, "documents")).withColumn("text", F.coalesce("text", F.lit("")))
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
     labels = spark.read.parquet(table_path(data_dir, "labels"))
-    return filter_orders(failure_cells(docs, labels, text_failures(F.col("text"))), "ABCDE")
+    return filter_orders(failure_cells(docs, labels, text_mask("text"), copy_bit=1 << 4), "ABCDE")
