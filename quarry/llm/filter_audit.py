@@ -21,16 +21,18 @@ from pyspark.sql.types import IntegerType
 
 from quarry.plans import table_path
 
-#: Reads the tables ``filters`` (letter, bit) and ``cells`` (part, mask, documents, good, toxic).
+#: Reads the table ``cells`` (part, mask, documents, good, toxic); ``letters`` names the filters.
 FILTER_ORDERS_SQL = """
-WITH RECURSIVE steps (filters, applied, step, letter, mask, removed, redundant, alone) AS (
-  SELECT '', 0, 0, '', CAST(id AS INT), false, false, false FROM range({masks})
+WITH RECURSIVE filters AS (
+  SELECT col AS letter, 1 << pos AS bit FROM posexplode(split({letters}, ''))
+), steps (filters, applied, step, letter, mask, removed, redundant, alone) AS (
+  SELECT '', 0, 0, '', CAST(id AS INT), false, false, false FROM range(0, {masks}, 1, 1)
   UNION ALL
-  SELECT concat(filters, f.letter), applied | bit, step + 1, f.letter, mask,
+  SELECT /*+ BROADCAST(f) */ concat(filters, f.letter), applied | bit, step + 1, f.letter, mask,
          mask & bit <> 0 AND mask & applied = 0,
          mask & bit <> 0 AND mask & applied <> 0,
          mask = bit
-  FROM steps JOIN {filters} f ON applied & bit = 0
+  FROM steps JOIN filters f ON applied & bit = 0
 ), measured AS (
   SELECT part, filters, step, letter,
          sum(IF(mask & applied = 0, documents, 0)) AS kept,
@@ -61,9 +63,7 @@ def filter_orders(cells: DataFrame, letters: str) -> DataFrame:
     are the numbers of documents with such a label among them. A part appears
     with all orders once it has any document; no cells give no rows.
     """
-    spark = cells.sparkSession
-    filters = spark.createDataFrame([(letter, 1 << i) for i, letter in enumerate(letters)], "letter string, bit int")
-    return spark.sql(FILTER_ORDERS_SQL, filters=filters, cells=cells, masks=1 << len(letters), count=len(letters))
+    return cells.sparkSession.sql(FILTER_ORDERS_SQL, letters=letters, cells=cells, masks=1 << len(letters), count=len(letters))
 
 
 CAPITALS = string.ascii_uppercase.encode()
