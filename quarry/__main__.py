@@ -6,6 +6,9 @@
     python -m quarry daily-means INPUT_TOPICS OUTPUT_TOPIC GROUP [--pattern P] [--interval-ms N]
                                   --checkpoint DIR --output DIR [--drain] [--files-per-batch N]
     python -m quarry yearly-peaks TOPIC_PATH OUTPUT [--topic NAME]
+    python -m quarry value-houses INPUT MODEL_TABLE OUTPUT [--stored-model]
+    python -m quarry audit-means READING_TOPICS DAILY_TOPICS OUTPUT CORRECTION_TOPIC
+    python -m quarry episodes DAILY_TOPICS OUTPUT [--limit N]
     python -m quarry load-titles INPUT TABLE
     python -m quarry build-documents SOURCE_TABLE TARGET_TABLE
     python -m quarry genre-top DOCUMENT_TABLE OUTPUT
@@ -66,6 +69,22 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("output")
     s.add_argument("--topic", default=None)
     _topic_options(s)
+    s = sub.add_parser("value-houses")
+    s.add_argument("input")
+    s.add_argument("model_table")
+    s.add_argument("output")
+    s.add_argument("--stored-model", action="store_true", help="value the houses with the stored model instead of fitting a new one")
+    s = sub.add_parser("audit-means")
+    s.add_argument("reading_topics")
+    s.add_argument("daily_topics")
+    s.add_argument("output")
+    s.add_argument("correction_topic")
+    _topic_options(s)
+    s = sub.add_parser("episodes")
+    s.add_argument("daily_topics")
+    s.add_argument("output")
+    s.add_argument("--limit", type=int, default=None)
+    _topic_options(s)
     s = sub.add_parser("load-titles")
     s.add_argument("input")
     s.add_argument("table")
@@ -118,6 +137,22 @@ def main(argv: list[str] | None = None) -> int:
 
         pattern = exact_topic(args.topic) if args.topic else ANY_TOPIC
         run_yearly_peak_job(spark, args.topic_path, args.output, pattern, args.format, dict(args.option))
+    elif args.job == "value-houses":
+        from quarry.plans.valuation import run_revaluation_job_on_files, run_valuation_job_on_files
+
+        run = run_revaluation_job_on_files if args.stored_model else run_valuation_job_on_files
+        run(spark, args.input, args.model_table, args.output)
+    elif args.job == "audit-means":
+        from quarry.plans.air_quality_audit import run_mean_audit_job
+
+        run_mean_audit_job(
+            spark, args.reading_topics, args.daily_topics, args.output, args.correction_topic, fmt=args.format, options=dict(args.option)
+        )
+    elif args.job == "episodes":
+        from quarry.plans.air_quality_audit import POLLUTED_ABOVE, run_episode_job
+
+        limit = POLLUTED_ABOVE if args.limit is None else args.limit
+        run_episode_job(spark, args.daily_topics, args.output, limit, fmt=args.format, options=dict(args.option))
     elif args.job == "load-titles":
         from quarry.plans.titles import run_load_job_on_files
 

@@ -262,13 +262,18 @@ def daily_messages(means: DataFrame) -> DataFrame:
     )
 
 
-def daily_means_of(messages: DataFrame) -> DataFrame:
-    """Counted daily-topic messages: (topic, partition, offset, day, mean)."""
+def counted_daily_messages(messages: DataFrame) -> DataFrame:
+    """Daily-topic messages with a day and a mean that can be read: (topic, partition, offset, timestamp, day, mean)."""
     key_ok = F.col("key").isNotNull() & F.coalesce(is_utf8("key"), F.lit(False))
     day = decode_utf8("key")
     mean = decode_int32_be("value")
     ok = key_ok & F.col("value").isNotNull() & day_key_date(day).isNotNull() & mean.isNotNull()
-    return messages.filter(ok).select("topic", "partition", "offset", day.alias("day"), mean.alias("mean"))
+    return messages.filter(ok).select("topic", "partition", "offset", "timestamp", day.alias("day"), mean.alias("mean"))
+
+
+def daily_means_of(messages: DataFrame) -> DataFrame:
+    """Counted daily-topic messages: (topic, partition, offset, day, mean)."""
+    return counted_daily_messages(messages).drop("timestamp")
 
 
 def yearly_peaks(means: DataFrame) -> DataFrame:
