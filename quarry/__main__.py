@@ -5,6 +5,8 @@
     python -m quarry publish-stations INPUT TOPIC_PATH [--topic NAME] [--rejects PATH]
     python -m quarry daily-means INPUT_TOPICS OUTPUT_TOPIC GROUP [--pattern P] [--interval-ms N]
                                   --checkpoint DIR --output DIR [--drain] [--files-per-batch N]
+    python -m quarry air-quality-service STATION_FILES READING_TOPICS DAILY_TOPICS --checkpoint DIR --output DIR
+                                  [--drain] [--interval-ms N] [--batch-limit N] [--readings-format kafka] [--means-format kafka]
     python -m quarry yearly-peaks TOPIC_PATH OUTPUT [--topic NAME]
     python -m quarry value-houses INPUT MODEL_TABLE OUTPUT [--stored-model]
     python -m quarry audit-means READING_TOPICS DAILY_TOPICS OUTPUT CORRECTION_TOPIC
@@ -15,8 +17,9 @@
 
 The topic jobs read and write Kafka with ``--format kafka`` and options such as
 ``--option kafka.bootstrap.servers=host:9092``; topic paths are then topic names.
-The continuous job stops both of its queries when it gets SIGTERM; the next run
-resumes after the last batch that was completed.
+The continuous jobs stop their queries when they get SIGTERM; the next run
+resumes after the last batch that was completed. The service finishes the
+running batches first.
 
 Paths may be any file system Spark can reach; run under spark-submit on a cluster.
 """
@@ -64,6 +67,18 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--drain", action="store_true")
     s.add_argument("--files-per-batch", type=int, default=None)
     _topic_options(s)
+    s = sub.add_parser("air-quality-service")
+    s.add_argument("station_files")
+    s.add_argument("reading_topics")
+    s.add_argument("daily_topics")
+    s.add_argument("--checkpoint", required=True)
+    s.add_argument("--output", required=True)
+    s.add_argument("--drain", action="store_true")
+    s.add_argument("--interval-ms", type=int, default=None)
+    s.add_argument("--batch-limit", type=int, default=None)
+    s.add_argument("--readings-format", choices=("parquet", "kafka"), default="parquet")
+    s.add_argument("--means-format", choices=("parquet", "kafka"), default="parquet")
+    s.add_argument("--option", action="append", default=[], type=lambda text: tuple(text.split("=", 1)), metavar="NAME=VALUE")
     s = sub.add_parser("yearly-peaks")
     s.add_argument("topic_path")
     s.add_argument("output")
@@ -132,6 +147,23 @@ def main(argv: list[str] | None = None) -> int:
         )
         signal.signal(signal.SIGTERM, lambda *_: job.stop())
         job.finish()
+    elif args.job == "air-quality-service":
+        from quarry.plans.air_quality import DAILY_PATTERN, READING_PATTERN
+        from quarry.streaming.service import Topics, air_quality_service, station_line_stream
+
+        options = dict(args.option)
+        service = air_quality_service(
+            station_line_stream(spark, args.station_files, args.batch_limit),
+            Topics("" if args.readings_format == "kafka" else args.reading_topics, READING_PATTERN, args.readings_format, options),
+            Topics("" if args.means_format == "kafka" else args.daily_topics, DAILY_PATTERN, args.means_format, options),
+            args.checkpoint,
+            args.output,
+            args.drain,
+            args.interval_ms,
+            args.batch_limit,
+        )
+        signal.signal(signal.SIGTERM, lambda *_: service.stop())
+        service.run()
     elif args.job == "yearly-peaks":
         from quarry.plans.air_quality import ANY_TOPIC, exact_topic, run_yearly_peak_job
 

@@ -36,6 +36,32 @@ def refuse_existing(spark: SparkSession, *paths: str) -> None:
             raise FileExistsError(path)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make sure that the folder ``path`` exists."""
+    hpath, fs = _file_system(spark, path)
+    fs.mkdirs(hpath)
+
+
+def write_folder_once(df: DataFrame, parent: str, name: str) -> bool:
+    """Write ``df`` as folder ``name`` in ``parent`` unless that exists; true if it was written.
+
+    The rows are written aside first, where readers do not look, and then
+    moved in one step, so readers see all of them or none. They are computed in
+    any case: a streaming query needs that to save its state.
+    """
+    spark = df.sparkSession
+    target, fs = _file_system(spark, f"{parent.rstrip('/')}/{name}")
+    staged = f"{parent.rstrip('/')}/_staged/{new_version_name()}"
+    df.write.mode("errorifexists").parquet(staged)
+    source, _ = _file_system(spark, staged)
+    if fs.exists(target):
+        fs.delete(source, True)
+        return False
+    if not fs.rename(source, target):
+        raise OSError(f"could not move {staged} to {name}")
+    return True
+
+
 def table_versions(spark: SparkSession, table: str) -> list[str]:
     """Committed versions of ``table``, oldest first."""
     hpath, fs = _file_system(spark, table)

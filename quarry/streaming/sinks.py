@@ -29,6 +29,13 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(batch_folder(path, batch_id))
 
 
+def write_batch_once(df: DataFrame, path: str, batch: str) -> None:
+    """Write a batch under its name, unless an earlier attempt has done so already."""
+    from quarry.sources.tables import write_folder_once
+
+    write_folder_once(df, path, f"batch-{batch}")
+
+
 def versioned_sink(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each batch with :func:`write_batch`."""
 
