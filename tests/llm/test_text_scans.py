@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 import urllib.parse
+import zlib
 
 import pytest
 
@@ -126,7 +127,7 @@ def test_escaped_secrets_apart_from_their_keys(text):
 
 
 def test_encodings_that_repeat_end():
-    assert secret_scan.find_secrets("%25" * 50 + " %41" * 50) == ([], 0)
+    assert secret_scan.find_secrets("%25" * 50 + " %41" * 50) == ([], [])
 
 
 def repeated(words):
@@ -165,7 +166,41 @@ def test_no_documents(spark, tmp_dir):
 
 def test_long_texts_take_time_in_proportion():
     # one run of two million characters beside an escape, and a notice repeated 50,000 times
-    assert secret_scan.find_secrets("%41 " + "~" * 2_000_000) == ([], 0)
-    assert secret_scan.find_secrets("z" * 2_000_000 + "\n" + "z" * 2_000_000) == ([], 0)
+    assert secret_scan.find_secrets("%41 " + "~" * 2_000_000) == ([], [])
+    assert secret_scan.find_secrets("z" * 2_000_000 + "\n" + "z" * 2_000_000) == ([], [])
     search = licenses.NoticeSearch(licenses.PHRASES)
     assert [x.first_word for x in search(" " + "the mit license " * 50_000)] == list(range(1, 150_000, 3))
+
+
+@pytest.mark.parametrize("chain", ["%" + "25" * 30_000 + "41", "%3" * 20_000 + "5" * 3, "\\u005cu0" * 5_000 + "041", "%" + "25" * 30_000])
+def test_long_chains_of_escapes(chain):
+    """Escapes that turn into further escapes, made up to be as deep as the text is long."""
+    assert "assign" in {kind for kind, *_ in secret_scan.find_secrets(f"100{chain} token = %2561bcdef12 end")[0]}
+
+
+MADE_UP = b"password = hunter2222"
+
+
+@pytest.mark.parametrize(
+    "data",
+    [
+        MADE_UP,
+        gzip.compress(gzip.compress(gzip.compress(MADE_UP))),
+        gzip.compress(b"first") + gzip.compress(MADE_UP),
+        zlib.compress(b"much " * 15_000 + MADE_UP),
+        gzip.compress(zlib.compress(b"much " * 15_000 + MADE_UP)),
+        MADE_UP.decode().encode("utf-16-le"),
+        b"x \xc3\xa9 " + MADE_UP,
+    ],
+    ids=["plain", "nested", "second member", "large", "large and nested", "UTF-16", "looks compressed"],
+)
+@pytest.mark.parametrize("before", ["", "http://a.com/d/", "id-", "x/", "xy_"])
+def test_secrets_in_encoded_data(monkeypatch, data, before):
+    """Base64 is found wherever it starts, and all that it holds is scanned, piece by piece."""
+    monkeypatch.setattr(secret_scan, "PIECE", 1 << 12)
+    monkeypatch.setattr(secret_scan, "OVERLAP", 1 << 6)
+    text = f"see {before}{base64.b64encode(data).decode()} there"
+    spans, unopened = secret_scan.find_secrets(text)
+    assert [kind for kind, *_ in spans] == ["assign"] and not unopened
+    assert base64.b64encode(data).decode() not in secret_scan.redact(text)
+    assert secret_scan.redact(text).startswith("see ") and secret_scan.redact(text).endswith(" there")
