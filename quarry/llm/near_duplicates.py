@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from quarry.llm.components import connected_components
-from quarry.llm.words import LOWER, WordHashes, id_and_text, shingles, texts
+from quarry.llm.words import LOWER, SLICE, WordHashes, id_and_text, shingles, texts
 from quarry.plans import table_path
 from quarry.sources.tables import materialize
 
@@ -56,7 +56,7 @@ def signature(items: np.ndarray) -> np.ndarray:
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     hashes = WordHashes()
-    for batch in batches:
+    for batch in (batch.slice(i, SLICE) for batch in batches for i in range(0, batch.num_rows, SLICE)):
         yield batch, [shingle_set(hashes.of(text.encode().translate(LOWER).split()), width) for text in texts(batch)]
 
 

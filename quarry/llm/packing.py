@@ -24,7 +24,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from quarry.llm.words import Remembered, id_and_text, texts
+from quarry.llm.words import SLICE, Remembered, id_and_text, texts
 from quarry.plans import table_path
 
 TOKENS = 4096
@@ -90,7 +90,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", te
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, end = _token_ids(shared.value), np.array([END_OF_DOCUMENT], "<u4").tobytes()
-        for batch in batches:
+        for batch in (batch.slice(i, SLICE) for batch in batches for i in range(0, batch.num_rows, SLICE)):
             ids = [known.of(text) + end for text in texts(batch)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 

@@ -97,14 +97,22 @@ def nearest(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_id
     for at in range(0, len(queries), 256):
         products = queries[at : at + 256] @ rows.T
         products[query_ids[at : at + 256, None] == row_ids] = -np.inf
-        cut = np.partition(products, -k, 1)[:, -k] if products.shape[1] > k else np.full(len(products), -np.inf)
-        for query, name, near, least in zip(queries[at : at + 256], query_ids[at : at + 256], products, cut, strict=True):
-            # products of a matrix may differ in the last digits for equal vectors, so the best are computed again one by one
-            best = np.flatnonzero((near >= least - 1e-9 * max(1.0, abs(least) if np.isfinite(least) else 1.0)) & (near > -np.inf))
-            score = (rows[best] * query).sum(1)
-            order = np.lexsort((row_ids[best], -score))[:k]
-            found.append(pd.DataFrame({"query_id": name, "vec_id": row_ids[best][order], "score": score[order]}))
-    return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        if products.shape[1] > k:
+            # products of a matrix may differ in the last digits for equal vectors, so near misses are kept for now
+            least = np.partition(products, -k, 1)[:, [-k]]
+            least = np.where(np.isfinite(least), least - 1e-9 * np.maximum(1, np.abs(least)), -np.inf)
+        else:
+            least = -np.inf
+        query, row = np.nonzero((products >= least) & (products > -np.inf))
+        query += at
+        score = np.einsum("ij,ij->i", queries[query], rows[row])
+        order = np.lexsort((row_ids[row], -score, query))
+        query, row, score = query[order], row[order], score[order]
+        # the place of each row among those of its query
+        place = np.arange(len(query)) - np.searchsorted(query, query)
+        found.append((query_ids[query[place < k]], row_ids[row[place < k]], score[place < k]))
+    columns = ("query_id", "vec_id", "score")
+    return pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*found, strict=True)), strict=True)) if found else {name: [] for name in columns})
 
 
 def usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:

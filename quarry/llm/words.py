@@ -14,6 +14,10 @@ from xxhash import xxh3_64_intdigest
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
+#: Rows whose results are held at once.
+SLICE = 500
+
+
 class Remembered(dict):
     """Results of ``work`` for words, remembered while the words keep coming.
 
@@ -87,6 +91,8 @@ def per_text(schema: str, start: Callable[[], Callable[[str], tuple]]) -> Callab
     def measure(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         one = start()
         for texts in batches:
-            yield pd.DataFrame([one(text or "") for text in texts], columns=names, dtype=object)
+            # few rows at a time, since the results may be as long as the texts
+            for i in range(0, len(texts), SLICE):
+                yield pd.DataFrame([one(text or "") for text in texts[i : i + SLICE]], columns=names, dtype=object)
 
     return measure.asNondeterministic()
