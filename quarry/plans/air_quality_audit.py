@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions import day_key_date, encode_int32_be
+from quarry.functions import day_key_date, decode_utf8, encode_int32_be, field, split_fields
 from quarry.plans import table_path
 from quarry.plans.air_quality import ANY_TOPIC, HOURS_PER_DAY, READING_PATTERN, counted_daily_messages, daily_topic_name, readings
 from quarry.session import scratch_path
@@ -13,6 +13,7 @@ from quarry.sources.tables import refuse_existing
 from quarry.sources.topics import as_messages, kafka_source_options, read_topic, subscribe, write_topic
 
 POLLUTED_ABOVE = 75
+WIND_FIELD = 9
 
 
 def day_text(date: Column) -> Column:
@@ -124,6 +125,13 @@ def late_arrivals(messages: DataFrame) -> DataFrame:
     return found.select("topic", "day", "reached_at", "late_readings", F.when(F.col("late_readings") > 0, behind).alias("max_behind_seconds"))
 
 
+def means_by_wind(messages: DataFrame) -> DataFrame:
+    """Per topic and wind direction: readings with a value, their mean, and their share of the topic's."""
+    valid = readings(messages).where("pm25 is not null").select("topic", "pm25", field(split_fields(decode_utf8("value")), WIND_FIELD).alias("wind"))
+    winds = valid.groupBy("topic", "wind").agg(F.count("*").alias("readings"), F.avg("pm25").alias("avg_pm25"))
+    return winds.withColumn("share", F.col("readings") / F.sum("readings").over(Window.partitionBy("topic")))
+
+
 def daily_mean_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit of all stored daily means; corrections go to a scratch topic."""
     paths = (scratch_path(spark, name) for name in ("mean-audit", "corrections"))
@@ -138,3 +146,8 @@ def air_quality_episode_job(spark: SparkSession, data_dir: str, limit: int = POL
 def reading_late_arrivals(spark: SparkSession, data_dir: str, pattern: str = READING_PATTERN) -> DataFrame:
     """Late readings per station topic and day of the stored reading topic."""
     return late_arrivals(subscribe(read_topic(spark, table_path(data_dir, "reading_topic")), pattern))
+
+
+def pm25_by_wind(spark: SparkSession, data_dir: str, pattern: str = READING_PATTERN) -> DataFrame:
+    """Mean PM2.5 per station topic and wind direction of the stored reading topic."""
+    return means_by_wind(subscribe(read_topic(spark, table_path(data_dir, "reading_topic")), pattern))

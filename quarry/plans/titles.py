@@ -17,7 +17,7 @@ row-number window limited to 3, which Spark trims per task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import field, is_decimal_number, is_strict_int, parsed_once, split_fields, strict_int
@@ -27,7 +27,7 @@ from quarry.operators.rules import first_failure
 from quarry.plans import table_path
 from quarry.session import scratch_path
 from quarry.sources.lines import read_line_table, read_text_lines
-from quarry.sources.tables import read_stored_table, replace_table
+from quarry.sources.tables import materialize, read_stored_table, replace_table
 
 # The 28 genre flags, in field order (fields 16-43).
 GENRES = (
@@ -163,6 +163,49 @@ def documents_from_lines(kept_lines: DataFrame) -> DataFrame:
     return g.select("_id", catalog.alias("catalog"), info.alias("info"), rating.alias("rating"))
 
 
+def cells_of_documents(docs: DataFrame) -> DataFrame:
+    """The merged cells that documents were built from: row_key, family, qualifier and value."""
+    fixed = [
+        F.struct(F.lit(family).alias("family"), F.lit(name).alias("qualifier"), F.col(f"{family}.{name}").alias("value"))
+        for family, names in (("info", INFO_FIELDS), ("rating", RATING_FIELDS))
+        for name in names
+    ]
+    entries = F.coalesce(F.map_entries("catalog"), F.array())
+    genres = F.transform(entries, lambda e: F.struct(F.lit("catalog").alias("family"), e["key"].alias("qualifier"), e["value"].alias("value")))
+    return docs.select(F.col("_id").alias("row_key"), F.inline(F.concat(F.array(*fixed), genres))).where("value is not null")
+
+
+def outdated_documents(lines: DataFrame) -> DataFrame:
+    """Documents whose newest valid line no longer rates above the threshold, with both ratings.
+
+    Only lines rated above it become part of a document, so an earlier, better
+    rating stays there when a title falls.
+    """
+    rows = _named(_parsed(lines, keep=lambda p: p["reason"].isNull()), "keep").select("tid", "imdbRating", "keep", *LINE_ORDER)
+    line = F.struct(*LINE_ORDER, "imdbRating", "keep")
+    newest = rows.groupBy("tid").agg(F.max(line).alias("newest"), F.max(F.when(F.col("keep"), line)).alias("stored"))
+    found = newest.where("stored is not null and not newest.keep")
+    return found.select(F.col("tid").alias("_id"), F.col("stored.imdbRating").alias("stored_rating"), F.col("newest.imdbRating").alias("newest_rating"))
+
+
+def decade_ratings(lines: DataFrame) -> DataFrame:
+    """Per genre and release decade: titles, their share of the decade's titles, and their mean rating.
+
+    Each title counts once, by its newest valid line, and in every genre that
+    marks it. It also counts under no genre, which gives the decade's total.
+    """
+    rows = _named(_parsed(lines, keep=lambda p: p["reason"].isNull()))
+    marked = F.filter(F.array(F.lit(""), *(F.when(F.col(genre) == "1", F.lit(genre)) for genre in GENRES)), lambda genre: genre.isNotNull())
+    titles = rows.groupBy("tid").agg(F.max(F.struct(*LINE_ORDER, strict_int("year").alias("year"), "imdbRating", marked.alias("genres"))).alias("newest"))
+    rating = F.col("newest.imdbRating").try_cast("double")
+    dated = titles.where("newest.year > 0").select(
+        F.explode("newest.genres").alias("genre"), F.expr("newest.year div 10 * 10").cast("int").alias("decade"), F.when(~F.isnan(rating), rating).alias("rating")
+    )
+    counts = dated.groupBy("genre", "decade").agg(F.count("*").alias("titles"), F.avg("rating").alias("avg_rating"))
+    total = F.max(F.when(F.col("genre") == "", F.col("titles"))).over(Window.partitionBy("decade"))
+    return counts.withColumn("share", F.col("titles") / total).where("genre != ''").select("genre", "decade", "titles", "share", "avg_rating")
+
+
 def filter_genre(docs: DataFrame, genre: str = DEFAULT_GENRE) -> DataFrame:
     """Documents whose catalog marks ``genre`` with exactly ``'1'``."""
     return docs.filter(F.coalesce(F.col("catalog")[genre] == "1", F.lit(False)))
@@ -232,8 +275,10 @@ def run_load_job(spark: SparkSession, lines: DataFrame, table: str) -> DataFrame
     Each version is partitioned by family, so the three families are separate
     folders. Earlier versions are left in place, never deleted.
     """
-    replace_table(rejects(lines), table.rstrip("/") + "_rejects")
-    merged = upsert(cells(kept(lines)))
+    # parsed once; what is shuffled are lines, of which each gives some ten cells
+    parsed = materialize(spark, _parsed(lines, keep=lambda p: p["keep"] | p["reason"].isNotNull()), "title-lines")
+    replace_table(parsed.where("reason is not null").select("file_name", "line_no", "line", "reason"), table.rstrip("/") + "_rejects")
+    merged = cells_of_documents(documents_from_lines(_named(parsed.where("keep"))))
     replace_table(merged, table, partition_by=["family"])
     return read_stored_table(spark, table).select("row_key", "family", "qualifier", "value")
 
@@ -375,3 +420,13 @@ def repeat_changes(line_cells: DataFrame) -> DataFrame:
 def title_repeat_changes(spark, data_dir):
     """Title ids loaded from several kept lines, with the cells the lines disagree on."""
     return repeat_changes(cells(kept(_lines(spark, data_dir))))
+
+
+def outdated_title_documents(spark, data_dir):
+    """Stored documents whose newest catalog line no longer rates above 8.0."""
+    return outdated_documents(_lines(spark, data_dir))
+
+
+def genre_decade_ratings(spark, data_dir):
+    """Titles, their share and their mean rating per genre and release decade."""
+    return decade_ratings(_lines(spark, data_dir))

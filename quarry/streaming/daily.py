@@ -209,9 +209,9 @@ def _expiring_totals(ttl_ms: int):
             return
         total, count, valid = state.get if state.exists else (0, 0, 0)
         for pdf in batches:
-            total += int(pdf["pm25"].fillna(0).sum())
-            count += len(pdf)
-            valid += int(pdf["pm25"].notna().sum())
+            total += int(pdf["sum"].sum())
+            count += int(pdf["count"].sum())
+            valid += int(pdf["valid_count"].sum())
         state.update((total, count, valid))
         state.setTimeoutDuration(ttl_ms)
         yield pd.DataFrame(
@@ -221,14 +221,21 @@ def _expiring_totals(ttl_ms: int):
     return update
 
 
+def _totals_of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The totals of each day within every Arrow batch."""
+    for pdf in batches:
+        days = pdf.groupby(["topic", "day"])["pm25"].agg(["sum", "size", "count"]).reset_index()
+        yield days.set_axis(["topic", "day", "sum", "count", "valid_count"], axis=1)
+
+
 def expiring_state_stream(messages: DataFrame, ttl_ms: int = DEFAULT_TTL_MS) -> DataFrame:
     """Running day totals whose state expires after ``ttl_ms`` of processing time without input.
 
     An expired day emits nothing and starts again from zero if a reading
-    arrives later. Each group's new readings of one batch go to Python as
-    Arrow batches; the state per day is three numbers.
+    arrives later. Readings are totalled where they are read, so a day with
+    very many of them sends few rows to the task that keeps its state.
     """
-    r = readings(messages).select("topic", "day", "pm25")
+    r = readings(messages).select("topic", "day", "pm25").mapInPandas(_totals_of_batches, STATE_SCHEMA)
     return r.groupBy("topic", "day").applyInPandasWithState(
         _expiring_totals(ttl_ms),
         STATE_SCHEMA,

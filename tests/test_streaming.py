@@ -103,7 +103,8 @@ def test_expired_day_restarts_from_zero():
     st = State(True, (10, 2, 1))
     assert list(fn(("t", "d"), iter([]), st)) == [] and st.removed
     st = State(False)
-    out = list(fn(("t", "d"), iter([pd.DataFrame({"pm25": [4.0, None]})]), st))
+    readings = pd.DataFrame({"topic": ["t", "t"], "day": ["d", "d"], "pm25": [4.0, None]})
+    out = list(fn(("t", "d"), daily._totals_of_batches(iter([readings])), st))
     assert st.updated == (4, 2, 1) and st.timeout == 300_000 and out[0]["sum"][0] == 4
 
 
