@@ -38,8 +38,15 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The token ids of all documents in pieces, with their places in training sequences."""
-    return pack(token_pieces(docs, word_vocabulary()), packing_groups(docs.count()))
+    """The token ids of all documents in pieces, with their places in training sequences.
+
+    A null text is an empty one, and rows that repeat are packed each time.
+    Only the lengths are packed together; the ids join their places afterwards.
+    """
+    pieces = token_pieces(docs, word_vocabulary()).withColumn("_piece", F.monotonically_increasing_id())
+    pieces = materialize(spark, pieces, "pieces")
+    places = pack(pieces.drop("ids"), packing_groups(docs.count()))
+    return places.join(pieces.select("_piece", "ids"), "_piece").select("doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")
 
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
