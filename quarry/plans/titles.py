@@ -175,6 +175,12 @@ def cells_of_documents(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("_id").alias("row_key"), F.inline(F.concat(F.array(*fixed), genres))).where("value is not null")
 
 
+def newest_lines(lines: DataFrame, *fields: str) -> DataFrame:
+    """``fields`` of each title's newest valid line, whatever its rating, by ``tid``."""
+    rows = _named(_parsed(lines, keep=lambda p: p["reason"].isNull()))
+    return rows.groupBy("tid").agg(F.max(F.struct(*LINE_ORDER, *fields)).alias("newest")).select("tid", *(f"newest.{name}" for name in fields))
+
+
 def outdated_documents(lines: DataFrame) -> DataFrame:
     """Documents whose newest valid line no longer rates above the threshold, with both ratings.
 

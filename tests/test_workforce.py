@@ -1,4 +1,4 @@
-"""Movements of employees between two years, from made-up pay lines."""
+"""Movements of employees between years and cities, from made-up pay lines."""
 
 from quarry.plans import salaries, workforce
 from tests.helpers import LINE_SCHEMA
@@ -47,3 +47,15 @@ def test_movements(spark):
         assert found.columns == ["employeeName", "movement", "title_2016", "title_2017", "pay_2016", "pay_2017", "pay_change"]
         assert set(map(tuple, found.collect())) == WANT
         assert found.count() == len(WANT)
+
+
+def test_people_on_two_payrolls(spark):
+    files = {
+        "sj2017.csv": [pay_line("Doe,  Jane", "Clerk", 10.5), pay_line("Doe,  Jane", "Clerk", 10.5), pay_line("DOE, JANE", "Chief", ""), pay_line("Only, Here", "Clerk", 1), pay_line(" , ", "Clerk", 1), pay_line("A, B, C", "Clerk", 2)],
+        "sf2017.csv": [pay_line("jane doe ", "Nurse", 20), pay_line("Jané Doe", "Nurse", 20), pay_line("", "Nurse", 1), pay_line(" ", "Nurse", 1), pay_line("a,  b, c", "Nurse", "").replace(",FT", ",PT")],
+        "sj2016.csv": [pay_line("Jané Doe", "Clerk", 5)],
+    }
+    lines = [(name, number, line) for name, body in files.items() for number, line in enumerate(["header", *body], 1)]
+    found = workforce.two_payrolls(salaries.parse_records(spark.createDataFrame(lines, LINE_SCHEMA)))
+    assert found.columns == ["name", "sj_records", "sf_records", "sj_pay", "sf_pay", "both_full_time"]
+    assert set(map(tuple, found.collect())) == {("jane doe", 2, 1, 10.5, 20, True), ("a, b, c", 1, 1, 2, None, False)}
