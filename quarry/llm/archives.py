@@ -34,7 +34,8 @@ def write_archives(pages: DataFrame, path: str, written_at: str, id_column: str
     with the largest id holds the payload and the others refer to it. A null
     payload is empty. A page without a URL is named by its id, and one without
     an id always holds its own payload. Control characters in a URL are left
-    out, since they would break the header.
+    out, since they would break the header. Pages that repeat an id get a
+    record each.
     """
     spark = pages.sparkSession
     rows = pages.select(
@@ -144,7 +145,9 @@ def read_archives(spark: SparkSession, path: str, measures: Mapping[str, Callabl
     need not travel between tasks; by default the content itself. A file that
     does not begin with a record gives none, and a chain ends at the first
     record whose successor is missing. Columns: file, offset, header (string)
-    and one for each measure.
+    and one for each measure. Files are read a second time for records that
+    hold opening lines; if the cluster's parallelism has changed and they are
+    split differently, the read fails rather than lose records.
     """
     measures = measures or {"content": lambda content: content}
     header = F.substring_index("value", "\r\n\r\n", 1)
@@ -161,7 +164,7 @@ def read_archives(spark: SparkSession, path: str, measures: Mapping[str, Callabl
     pieces = described(_pieces(spark, path))
     whole = F.col("bytes") == F.col("head") + F.col("length") + 4
     pieces = pieces.withColumns(measured(F.col("value"), whole)).withColumn("whole", F.coalesce(whole, F.lit(False)))
-    pieces = materialize(spark, pieces.drop("value"), "archive-pieces")
+    pieces = materialize(spark, pieces.withColumn("mark", F.xxhash64("value")).drop("value"), "archive-pieces")
 
     # pieces cover a file without gaps: their lengths give the offsets
     opening = len(OPENING)
@@ -179,14 +182,20 @@ def read_archives(spark: SparkSession, path: str, measures: Mapping[str, Callabl
     found = placed.where("real and whole").select(columns)
 
     # records with opening lines in their content lie in several pieces, which are read again and joined
-    split = placed.where("real is null or not whole").select("file", "block", "row", "offset", "successor", "real")
+    split = placed.where("real is null or not whole").select("file", "block", "row", "offset", "successor", "real", F.xxhash64("mark", "offset").alias("mark"))
     owner = Window.partitionBy("file").orderBy("offset")
     split = split.withColumn("owner", F.last(F.when(F.col("real"), F.struct("offset", "successor")), True).over(owner))
-    split = materialize(spark, split.where("offset < owner.successor").select("file", "block", "row", "offset", F.col("owner.offset").alias("owner")), "archive-split")
+    split = materialize(spark, split.where("offset < owner.successor").select("file", "block", "row", "offset", "mark", F.col("owner.offset").alias("owner")), "archive-split")
     if split.isEmpty():
         return found
-    joined = _pieces(spark, path).join(split, ["file", "block", "row"]).groupBy("file", "owner").agg(F.array_sort(F.collect_list(F.struct("offset", "value"))).alias("parts"))
-    joined = described(joined.select("file", F.col("owner").alias("offset"), F.array_join(F.transform("parts", lambda part: part["value"]), OPENING).alias("value")))
+    again = _pieces(spark, path).join(split.drop("mark"), ["file", "block", "row"]).groupBy("file", "owner").agg(
+        F.array_sort(F.collect_list(F.struct("offset", "value"))).alias("parts"), F.bit_xor(F.xxhash64(F.xxhash64("value"), "offset")).alias("found")
+    )
+    # a piece is known by its split, so other splits than at the first read would lose some
+    joined = split.groupBy("file", "owner").agg(F.bit_xor("mark").alias("mark")).join(again, ["file", "owner"], "left")
+    value = F.when(F.col("mark") == F.col("found"), F.array_join(F.transform("parts", lambda part: part["value"]), OPENING))
+    value = F.coalesce(value, F.raise_error(F.lit("archives were split differently while they were read")).cast("string"))
+    joined = described(joined.select("file", F.col("owner").alias("offset"), value.alias("value")))
     return found.unionByName(joined.withColumns(measured(F.col("value"), F.lit(True))).select(columns))
 
 

@@ -2,6 +2,7 @@ import hashlib
 
 import pytest
 
+from quarry.llm import archives
 from quarry.llm.archives import OPENING, PAYLOAD, page_archive_round_trip, page_records, read_archives, write_archives
 
 SCHEMA = "page_id long, url string, html string, header string"
@@ -52,6 +53,24 @@ def test_round_trip_with_records_inside_payloads(spark, tmp_dir, block):
     assert sorted((tuple(r)[:5] for r in found), key=repr) == expected(PAGES)
 
 
+def test_changed_splits_lose_no_record(spark, tmp_dir, monkeypatch):
+    write_archives(spark.createDataFrame(PAGES, SCHEMA).coalesce(1), f"{tmp_dir}/a", "2024-01-01T00:00:00Z")
+    read, sizes = archives._pieces, iter(["128m", "700b"])
+
+    def split_anew(*args):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", next(sizes))
+        pieces = read(*args)
+        pieces.rdd.getNumPartitions()  # fixes the splits
+        return pieces
+
+    monkeypatch.setattr(archives, "_pieces", split_anew)
+    try:
+        with pytest.raises(Exception, match="split differently"):
+            read_archives(spark, f"{tmp_dir}/a", PAYLOAD).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_content_is_returned_by_default(spark, tmp_dir):
     write_archives(spark.createDataFrame(PAGES[7:8], SCHEMA), f"{tmp_dir}/a", "2024-01-01T00:00:00Z")
     (record,) = read_archives(spark, f"{tmp_dir}/a").collect()
