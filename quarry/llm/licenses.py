@@ -3,6 +3,8 @@
 A text is reduced to its words. A notice that may hold k errors is cut into
 k + 1 seeds, of which one must stand in the text unchanged; where a seed
 stands, the notice is compared exactly and then by bounded-error matching.
+In phrases as short as "mit license" the name is the seed, and only the word
+after it may hold errors.
 """
 
 from __future__ import annotations
@@ -26,11 +28,10 @@ PHRASES = (
     ("apache", "apache license"),
     ("gpl", "general public license"),
 )
-#: Other spellings of "license" after a name too short to allow errors in.
-SPELLINGS = ("licence", "licensed", "licenced", "licenses", "licences", "lisence", "lisense", "liscence", "liscense", "licens", "licese", "lincense")
+#: How many errors the last word of a short phrase may hold. The name before it must stand there exactly.
+LOOSE_ENDINGS = {"mit license": 2, "apache license": 2}
 #: Label and notice, as words in lower case.
 NOTICES = (
-    *((name, f"{name} {spelling}") for name in ("mit", "apache") for spelling in SPELLINGS),
     ("mit", "released under the mit license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy"),
     ("apache", "licensed under the apache license version 2 0"),
@@ -63,7 +64,7 @@ class Found(NamedTuple):
 
 
 def allowed_errors(notice: str) -> int:
-    """One error for every ten characters beyond the first ten, so short phrases must be exact."""
+    """One error for every ten characters beyond the first ten, so short ones must be exact."""
     return max(0, len(notice) // 10 - 1)
 
 
@@ -79,9 +80,15 @@ class NoticeSearch:
     def __init__(self, notices: Iterable[tuple[str, str]]) -> None:
         self.notices = []
         for label, notice in notices:
-            errors = allowed_errors(notice)
-            near = regex.compile(rf"(?b)(?<= )(?:{regex.escape(notice, literal_spaces=True)}){{e<={errors}}}(?= )")
-            self.notices.append((label, notice, errors, seeds(notice, errors), near))
+            errors = LOOSE_ENDINGS.get(notice)
+            if errors:
+                name, _, loose = notice.rpartition(" ")
+                name, parts = f"{name} ", [(-1, f" {name} ")]
+            else:
+                name, loose, errors = "", notice, allowed_errors(notice)
+                parts = seeds(notice, errors)
+            near = regex.compile(rf"(?b)(?<= ){name}(?:{regex.escape(loose, literal_spaces=True)}){{e<={errors}}}(?= )")
+            self.notices.append((label, notice, errors, parts, near))
 
     def __call__(self, words: str) -> list[Found]:
         """Each place where a notice stands, in ``words`` with a space before and after each word."""

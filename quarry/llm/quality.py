@@ -14,6 +14,7 @@ from quarry.plans import table_path
 
 BUCKETS = 1 << 16
 TRUSTED_LIMIT = 20_000
+#: How many n-grams per bucket in use are added to the trusted ones.
 PRIOR = 2.0
 #: Mean log-likelihood ratio per n-gram, in nats, below which a document is rejected.
 THRESHOLD = -0.25
@@ -37,10 +38,11 @@ def trusted_ids(labels: DataFrame, limit: int = TRUSTED_LIMIT) -> list[int]:
 def fit_ratio(docs: DataFrame, trusted: list[int]) -> np.ndarray:
     """The log ratio of each bucket's probability in trusted text to that in all text.
 
-    Both are multinomials over hashed words and word pairs. ``PRIOR`` more
-    n-grams are added to each bucket, trusted ones among them in the share that
-    they have everywhere, so rare n-grams say little. The raw counts cover all of ``docs`` (doc_id, text); the
-    trusted ones cover those whose ids are in the bounded list ``trusted``.
+    Both are multinomials over hashed words and word pairs. ``PRIOR`` n-grams
+    for each bucket in use are added to the trusted ones, shared out as in all
+    text. So rare n-grams say little, and what they say does not depend on how
+    much raw text there is. The raw counts cover all of ``docs`` (doc_id, text); the trusted
+    ones cover those whose ids are in the bounded list ``trusted``.
     Without any trusted text every ratio is 0.
     """
     spark = docs.sparkSession
@@ -65,8 +67,10 @@ def fit_ratio(docs: DataFrame, trusted: list[int]) -> np.ndarray:
         everywhere[bucket], good[bucket] = counts
     if not good.any():
         return np.zeros(BUCKETS)
-    share = good.sum() / everywhere.sum()
-    return np.log((good + PRIOR * share) / (everywhere + PRIOR) / share)
+    raw = everywhere / everywhere.sum()
+    added = PRIOR * np.count_nonzero(everywhere)
+    mixed = (good + added * raw) / (good.sum() + added)
+    return np.log(np.divide(mixed, raw, out=np.ones(BUCKETS), where=raw > 0))
 
 
 def _repeated_words(hashes: np.ndarray) -> int:

@@ -3,10 +3,13 @@
 import base64
 import gzip
 import hashlib
+import itertools
+import math
 import random
 import re
 import urllib.parse
 import zlib
+from collections import Counter
 
 import pytest
 
@@ -64,6 +67,8 @@ def test_notices_with_errors():
     ("cc0 1 0", "cc"),
     ("https creativecommons org licenses by 4 0", "cc"),
     ("mit licence", "mit"),
+    ("mit lcense", "mit"),
+    ("apache licnse", "apache"),
     ("apache licence 2 0", "apache"),
     ("gnu general public licence", "gpl"),
 ])
@@ -73,6 +78,30 @@ def test_short_notices(text, label):
     assert search(" it was sent to me in cc by mistake and they limit licences ") == []
 
 
+def edits(a, b):
+    """The edit distance of two words, by the usual table."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        above, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (x != y)))
+    return row[-1]
+
+
+def test_misspelled_short_notices():
+    dice = random.Random(9)
+    search = licenses.NoticeSearch(licenses.PHRASES)
+    for _ in range(2000):
+        word = list("license")
+        for _ in range(dice.randrange(5)):
+            at = dice.randrange(len(word))
+            word[at : at + dice.randrange(2)] = dice.choice(["", "l", "e", "x"])
+            word = word or ["x"]
+        word, name = "".join(word), dice.choice(["mit", "apache", "submit"])
+        found = search(f" the {name} {word} qqqqqq ")
+        assert [(x.label, x.first_word, x.edits) for x in found] == ([(name, 1, edits("license", word))] if name != "submit" and edits("license", word) <= 2 else []), word
+
+
 def test_secrets(spark, tmp_dir):
     found = {r.doc_id: r for r in secret_scan.document_secrets(spark, table(spark, tmp_dir)).collect()}
     assign = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -158,6 +187,26 @@ def test_quality_tells_clean_text_from_junk(spark, tmp_dir):
     assert kept == set(range(60))
 
 
+def test_quality_does_not_depend_on_corpus_size(spark):
+    """The score is a mean over words and pairs, and more raw text of the same kind does not change it."""
+    dice = random.Random(4)
+    texts = [" ".join(f"w{min(dice.randrange(40), dice.randrange(40))}{'' if i % 3 else 'x'}" for _ in range(50)) for i in range(30)]
+    trusted = [i for i in range(30) if i % 3]
+    parts = [[*text.split(), *itertools.pairwise(text.split())] for text in texts]
+    everywhere, good = Counter(itertools.chain(*parts)), Counter(itertools.chain(*(parts[i] for i in trusted)))
+    n, g, added = everywhere.total(), good.total(), 2 * len(everywhere)
+
+    def score(grams):
+        return sum(math.log((good[x] + added * everywhere[x] / n) / (g + added) / (everywhere[x] / n)) for x in grams) / len(grams)
+
+    for copies in (1, 100):
+        docs = spark.createDataFrame([(i + 1000 * copy, text) for copy in range(copies) for i, text in enumerate(texts)], SCHEMA)
+        ratio = quality.fit_ratio(docs, trusted)
+        rows = docs.where("doc_id < 1000").select("doc_id", quality.measure(spark, ratio)(docs["text"])["score"].alias("score")).collect()
+        # a few words and pairs share a bucket, which the plain count does not know
+        assert all(row.score == pytest.approx(score(parts[row.doc_id]), abs=0.02) for row in rows)
+
+
 def test_no_documents(spark, tmp_dir):
     table(spark, tmp_dir, [])
     for query in (licenses.document_licenses, secret_scan.document_secrets, quality.document_quality):
