@@ -12,13 +12,14 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.words import LOWER, texts
@@ -30,6 +31,8 @@ DEPTH = 4
 END = b"\n"
 #: Words that every task knows by heart, the most frequent ones; all others are looked up by a join.
 FREQUENT = 1 << 16
+#: The same for contexts with the byte after them.
+FREQUENT_GRAMS = 1 << 18
 FLUSH_WORDS = 1 << 18
 #: A chunk is full at so many bytes; each text counts as ROW_BYTES more than it has.
 CHUNK_BYTES = 1 << 24
@@ -38,6 +41,18 @@ ROW_BYTES = 64
 PORTION = 1 << 20
 
 
+def most_frequent(counts: DataFrame, limit: int) -> Column:
+    """The condition that holds for at most ``limit`` rows of ``counts``, those with the largest ``n``.
+
+    The cut lies between two classes of counts, so that no rows are sorted or
+    sent anywhere to find it. Rows that were never counted stay out.
+    """
+    size = F.floor(F.log2("n") * 16)
+    classes = counts.where("n > 0").groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect()  # at most 16 * 63 rows
+    kept = [row["size"] for row, total in zip(classes, accumulate(row["count"] for row in classes), strict=True) if total <= limit]
+    return (F.col("n") > 0) & (size >= kept[-1]) if kept else F.lit(False)
+
+
 def running_texts(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, held_out, text) with each text as the bytes to predict, and the chunk it is dealt to.
 
@@ -229,11 +244,11 @@ def _gram_scores(rows: pd.DataFrame, top: TopLevels) -> pd.DataFrame:
         node = _decisions(grams, depth).ravel()
         rate = shares[node] * rates[node] + (1 - shares[node]) * rate
     bits = ((grams[:, None] >> (7 - np.arange(8))) & 1).ravel().astype(bool)
-    return pd.DataFrame({"gram": grams, "score": np.log10(np.where(bits, rate, 1 - rate)).reshape(-1, 8).sum(1)})
+    return pd.DataFrame({"gram": grams, "n": rows["n"], "score": np.log10(np.where(bits, rate, 1 - rate)).reshape(-1, 8).sum(1)})
 
 
 def gram_scores(uses: DataFrame) -> DataFrame:
-    """The log10 probability of each gram of ``uses`` (gram, n) under the tree that the counts ``n`` make.
+    """The total ``n`` of each gram of ``uses`` (gram, n) and its log10 probability under the tree that these make.
 
     Contexts are dealt by their last two bytes, so that a task never holds more
     than 2^24 of them, however large the corpus is.
@@ -243,7 +258,7 @@ def gram_scores(uses: DataFrame) -> DataFrame:
     nearby = grams.groupBy(F.shiftright("gram", 8).bitwiseAND(F.lit(0xFFFF)))
     shallow = nearby.applyInPandas(_shallow_rows, "node long, zeros double, ones double, mixed double")
     top = spark.sparkContext.broadcast(_top_levels(shallow.groupBy("node").agg(F.sum("zeros"), F.sum("ones"), F.sum("mixed")).collect()))
-    return materialize(spark, nearby.applyInPandas(lambda rows: _gram_scores(rows, top.value), "gram long, score double"), "context-scores")
+    return materialize(spark, nearby.applyInPandas(lambda rows: _gram_scores(rows, top.value), "gram long, n long, score double"), "context-scores")
 
 
 def run_scores(runs: list[bytes], grams: np.ndarray, scores: np.ndarray) -> np.ndarray:
@@ -262,43 +277,52 @@ class Frequent(dict):
         return -1
 
 
-def score_texts(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
+def score_texts(docs: DataFrame, frequent: int = FREQUENT, frequent_grams: int = FREQUENT_GRAMS) -> DataFrame:
     """Scores of ``docs`` (doc_id, held_out, text) learned from the rows that are not held out.
 
     Words are compared without regard to ASCII case. ``base_score`` is that of
     single words with one added to each count, ``score`` that of the context
-    tree; both are log10 probabilities of the whole text and its end. A null
+    tree; both are log10 probabilities of the whole text and its end.
+    ``bits_per_byte`` is the tree's code length for each byte of that. A null
     text is empty. Repeated rows are scored, and learned from, each time. Columns:
-    doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score.
+    doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score,
+    bits_per_byte.
     """
     spark = docs.sparkSession
     runs = materialize(spark, running_texts(docs), "texts")
     counts = materialize(spark, word_counts(runs), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(frequent).collect()
+    top = counts.where(most_frequent(counts, frequent)).collect()
     shared = spark.sparkContext.broadcast((Frequent({bytes(row.word): i for i, row in enumerate(top)}), np.array([(row.n > 0, np.log10((row.n + 1) / (tokens + distinct + 1))) for row in top]).reshape(-1, 2)))
     uses = materialize(spark, chunk_grams(runs), "chunk-contexts")
-    found = uses.select("chunk", "gram").join(gram_scores(uses), "gram")
+    grams = gram_scores(uses)
+    often = most_frequent(grams, frequent_grams)
+    common = grams.where(often).select("gram", "score")
+    known_grams = spark.sparkContext.broadcast(np.array(common.collect(), "i8,f8"))
+    # nearly every chunk holds the frequent grams, so only the others are looked up by a join
+    rare = uses.select("chunk", "gram").join(F.broadcast(common.select("gram")), "gram", "left_anti")
+    found = rare.join(grams.where(~often).select("gram", "score"), "gram")
 
     def look_up(chunk: pa.Table, known: pa.Table) -> pa.Table:
         """A row with a text's score and the sum over its frequent words, and one for each other word."""
         places, values = shared.value
         out: list[tuple] = []
         texts = chunk["text"].to_pylist()
-        scores = run_scores(texts, known["gram"].to_numpy(), known["score"].to_numpy()).tolist()
+        common = known_grams.value
+        scores = run_scores(texts, np.concatenate([common["f0"], known["gram"].to_numpy()]), np.concatenate([common["f1"], known["score"].to_numpy()])).tolist()
         for row, key, held_out, text, score in zip(*(chunk[name].to_pylist() for name in ("row", "doc_id", "held_out")), texts, scores, strict=True):
             words = text.split(b" ")
             at = np.fromiter(map(places.__getitem__, words), np.int64, len(words))
             seen, base = values[at[at >= 0]].sum(0).tolist()
             # no word holds a space, so this row finds no partner and lands anywhere
-            out.append((row, b" %d" % row, 1, key, held_out, len(words), int(seen), base, score))
+            out.append((row, b" %d" % row, 1, key, held_out, len(words), int(seen), base, score, -score * np.log2(10) / len(text)))
             rest = Counter([words[i] for i in np.flatnonzero(at < 0)])
-            out += [(row, word, times, None, None, None, None, None, None) for word, times in rest.items()]
-        kinds = [pa.int64(), pa.binary(), pa.int64(), chunk["doc_id"].type, pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+            out += [(row, word, times, *[None] * 7) for word, times in rest.items()]
+        kinds = [pa.int64(), pa.binary(), pa.int64(), chunk["doc_id"].type, pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64()]
         return pa.table([pa.array(x, kind) for x, kind in zip(zip(*out, strict=True), kinds, strict=True)], names)
 
     key_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"row long, word binary, times long, doc_id {key_type}, held_out boolean, n_tokens long, known long, base double, score double"
+    schema = f"row long, word binary, times long, doc_id {key_type}, held_out boolean, n_tokens long, known long, base double, score double, bits_per_byte double"
     names = [field.split()[0] for field in schema.split(", ")]
     rows = runs.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(look_up, schema)
     rows = rows.join(counts, "word", "left")
@@ -311,6 +335,7 @@ def score_texts(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
         F.lit(tokens).cast("long").alias("train_tokens"),
         F.sum(F.coalesce("base", times * F.log10((F.col("n") + 1) / F.lit(tokens + distinct + 1)))).alias("base_score"),
         F.sum("score").alias("score"),
+        F.max("bits_per_byte").alias("bits_per_byte"),
     ).drop("row")
 
 

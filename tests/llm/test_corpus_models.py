@@ -116,7 +116,7 @@ def tree_score(text, train, depth=4):
 
 
 def test_scores(spark, tmp_dir, monkeypatch):
-    monkeypatch.setattr(score_texts, "__defaults__", (3,))
+    monkeypatch.setattr(score_texts, "__defaults__", (3, 400))
     dice = random.Random(1)
     rows = [(i, " ".join(dice.choice(["the", "cat", "The", "thin", "is", "at", f"x{dice.randrange(9)}"]) for _ in range(dice.randrange(12)))) for i in range(40)]
     rows += [(50, None), (51, ""), (52, "never seen before")]
@@ -134,6 +134,16 @@ def test_scores(spark, tmp_dir, monkeypatch):
             assert math.isclose(row.score, tree_score(" ".join(words), [" ".join(tokens[k]) for k in tokens if not held[k]]), rel_tol=1e-6)
 
 
+def test_most_frequent(spark):
+    dice = random.Random(8)
+    counts = [0, 0, *(int(dice.paretovariate(0.7)) for _ in range(500))]
+    table = spark.createDataFrame([(n,) for n in counts], "n long")
+    for limit in (0, 1, 40, 300, 1000):
+        found = sorted((row.n for row in table.where(language_model.most_frequent(table, limit)).collect()), reverse=True)
+        assert len(found) <= limit and found == sorted(counts, reverse=True)[: len(found)]
+    assert len(found) == 500
+
+
 def test_scores_depend_on_the_order_of_words(spark, monkeypatch):
     monkeypatch.setattr(language_model, "CHUNK_BYTES", 500)
     rows = [(i, False, "one two three four " * 5) for i in range(20)] + [(20, True, "one two three four"), (21, True, "three one four two")]
