@@ -1,15 +1,14 @@
 """Nearest neighbours by inner product through a tree of k-means clusters.
 
 The tree is fitted on a bounded sample; every vector is then sorted into a
-leaf. A query walks the tree best bin first: a priority queue always opens the
-node whose centre is nearest, and the first leaves it reaches are searched. How
-many leaves that takes for the wanted recall is measured against an exact
+leaf. A query walks the tree best bin first: it always opens the node whose
+centre is nearest, and the first leaves it reaches are searched. How many
+leaves that takes for the wanted recall is measured against an exact
 search for some of the queries.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -26,8 +25,10 @@ from quarry.sources.tables import materialize
 SAMPLE, TRIALS = 20_000, 200
 BRANCHES, LEAF_ROWS = 8, 256
 RECALL = 0.97
-#: Vectors, and queries, of one leaf that a task compares at once.
-BLOCK = 4096
+#: Blocks that the vectors are cut into, and bytes of a block at most; beyond these there are more blocks.
+BLOCKS, BLOCK_BYTES = 24, 1 << 26
+#: Queries, vectors and pairs that a task compares at once, and vectors that it takes through the tree at once.
+QUERIES, PIECE, PAIRS, WALKS = 2048, 1024, 1 << 16, 256
 
 
 class Tree(NamedTuple):
@@ -78,17 +79,34 @@ def leaves_of(tree: Tree, rows: np.ndarray) -> np.ndarray:
             node[here] = options[closeness[np.ix_(here, options)].argmax(1)]
 
 
-def best_bins(tree: Tree, query: np.ndarray) -> Iterator[int]:
-    """All leaves, the most promising ones first."""
-    nearness = tree.centres @ query
-    queue = [(0.0, -1)]
-    while queue:
-        _, node = heapq.heappop(queue)
+def paths(tree: Tree) -> np.ndarray:
+    """For each depth from the top, the node on the way to each leaf; -1 below the leaf."""
+    ways, work = {}, [(-1, ())]
+    while work:
+        node, way = work.pop()
         if node in tree.leaf:
-            yield tree.leaf[node]
+            ways[tree.leaf[node]] = way
         else:
-            for child in tree.children[node].tolist():
-                heapq.heappush(queue, (-nearness[child], child))
+            work += [(child, (*way, child)) for child in tree.children[node].tolist()]
+    depth = max(map(len, ways.values()))
+    return np.array([(*ways[leaf], *[-1] * (depth - len(ways[leaf]))) for leaf in range(len(ways))]).T
+
+
+def best_bins(tree: Tree, ways: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """The leaves in the order in which each query's walk reaches them, the most promising ones first.
+
+    A walk that always opens the nearest node known so far reaches the leaf
+    first whose way, from where it parts from another's, has the nearer
+    farthest node. Sorting by the farthest node of the way's end, for longer
+    and longer ends, gives that order.
+    """
+    nearness = np.hstack([queries @ tree.centres.T, np.full((len(queries), 1), np.inf)])
+    farthest = np.full((len(queries), ways.shape[1]), np.inf)
+    order = np.tile(np.arange(ways.shape[1]), (len(queries), 1))
+    for nodes in ways[::-1]:
+        farthest = np.minimum(farthest, nearness[:, nodes])
+        order = np.take_along_axis(order, np.argsort(-np.take_along_axis(farthest, order, 1), 1, kind="stable"), 1)
+    return order
 
 
 def nearest(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_ids: np.ndarray, k: int) -> pd.DataFrame:
@@ -119,14 +137,85 @@ def usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """Rows (vec_id, vector) with an id and a finite vector that is not zero, all of the most common length."""
     vector = F.col("vector")
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0)
-    rows = vectors.select(vectors[id_column].cast("long").alias("vec_id"), vectors[vector_column].cast("array<double>").alias("vector"))
+    kind = vectors.select(vectors[vector_column]).schema[0].dataType.simpleString()
+    kind = kind if kind == "array<float>" else "array<double>"
+    rows = vectors.select(vectors[id_column].cast("long").alias("vec_id"), vectors[vector_column].cast(kind).alias("vector"))
     rows = rows.where(F.col("vec_id").isNotNull() & finite)
     common = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
     return rows.where(F.size("vector") == (common[0] if common else 0))
 
 
-def _matrix(column) -> np.ndarray:
-    return np.array([np.asarray(x, float) for x in column])
+def _matrix(column: pa.Array) -> np.ndarray:
+    """Vectors of one length as the rows of a matrix."""
+    return column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(column), -1)
+
+
+class Block:
+    """Vectors of neighbouring leaves, held by one task while queries pass by.
+
+    Of equal vectors only those that can be among the ``k`` nearest are kept.
+    """
+
+    def __init__(self, ids: np.ndarray, leaves: np.ndarray, vectors: np.ndarray, k: int) -> None:
+        self.k = k
+        _, same = np.unique(np.ascontiguousarray(vectors).view(f"V{vectors.itemsize * vectors.shape[1]}").ravel(), return_inverse=True)
+        order = np.lexsort((ids, same, leaves))
+        ids, leaves, same = ids[order], leaves[order], same[order]
+        new = np.r_[True, (np.diff(same) != 0) | (np.diff(leaves) != 0)]
+        new_id = new | np.r_[True, np.diff(ids) != 0]
+        place, number = np.arange(len(ids)), np.cumsum(new_id)
+        # one id more than k, since a query does not find its own; an id may be there several times
+        copy = place - np.maximum.accumulate(np.where(new_id, place, 0))
+        few = (number - np.maximum.accumulate(np.where(new, number, 0)) <= k) & (copy < k)
+        self.ids, self.leaves, self.vectors = ids[few], leaves[few], vectors[order[few]]
+        starts = np.flatnonzero(np.r_[True, np.diff(self.leaves) != 0])
+        ends = np.r_[starts[1:], len(self.ids)]
+        self.pieces = [(at, min(at + PIECE, end)) for start, end in zip(starts.tolist(), ends.tolist(), strict=True) for at in range(start, end, PIECE)]
+
+    def search(self, queries: np.ndarray, query_ids: np.ndarray, visits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query, row id and score of the ``k`` nearest rows in the leaves that each query visits (queries by leaves)."""
+        k = self.k
+        least = np.full(len(queries), -np.inf)
+        best = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+        waiting, count = [], 0
+        for start, end in self.pieces:
+            who = np.flatnonzero(visits[:, self.leaves[start]])
+            if not len(who):
+                continue
+            products = queries[who] @ self.vectors[start:end].T
+            fresh = np.flatnonzero(np.isneginf(least[who]))
+            if len(fresh) and end - start > k:
+                seen = np.where(query_ids[who[fresh], None] == self.ids[start:end], -np.inf, products[fresh])
+                least[who[fresh]] = _below(np.partition(seen, -k, 1)[:, -k])
+            query, row = np.nonzero(products >= least[who, None])
+            query, row = who[query], row + start
+            other = query_ids[query] != self.ids[row]
+            waiting.append((query[other], row[other]))
+            count += len(query)
+            if count > 2 * k * len(queries):
+                best, waiting, count = self._merge(best, waiting, queries), [], 0
+                full = np.flatnonzero(np.bincount(best[0], minlength=len(queries)) == k)
+                least[full] = _below(best[2][np.searchsorted(best[0], full, "right") - 1])
+        query, row, score = self._merge(best, waiting, queries)
+        return query_ids[query], self.ids[row], score
+
+    def _merge(self, best: tuple, waiting: list, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ``k`` nearest of the best so far and the waiting pairs, by query and nearest first."""
+        if not waiting:
+            return best
+        query, row = map(np.concatenate, zip(*waiting, strict=True))
+        # products of a matrix may differ in the last digits for equal vectors, so each score is computed alone
+        parts = [np.einsum("ij,ij->i", queries[query[i : i + PAIRS]], self.vectors[row[i : i + PAIRS]]) for i in range(0, len(query), PAIRS)]
+        query, row, score = np.r_[best[0], query], np.r_[best[1], row], np.concatenate([best[2], *parts])
+        order = np.lexsort((self.ids[row], -score, query))
+        query = query[order]
+        near = np.arange(len(query)) - np.searchsorted(query, query) < self.k
+        return query[near], row[order[near]], score[order[near]]
+
+
+def _below(score: np.ndarray) -> np.ndarray:
+    """A little less than ``score``, so that rounding loses no equal one."""
+    return np.where(np.isfinite(score), score - 1e-9 * np.maximum(1, np.abs(score)), -np.inf)
 
 
 def _search_top(pairs: DataFrame, k: int) -> DataFrame:
@@ -148,66 +237,107 @@ def search(vectors: DataFrame, is_query: str, k: int = 20, recall: float = RECAL
     empty = spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     if not count:
         return empty
-    sample = _matrix(row[0] for row in rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vector").collect())
-    tree = spark.sparkContext.broadcast(fit_tree(sample, max(16, LEAF_ROWS * len(sample) // count)))
+    kind = rows.schema["vector"].dataType.simpleString()
+    # only little more than the sample is sorted, so that not every task sends that many rows
+    chosen = rows.where(F.xxhash64("vec_id") < 2**64 * SAMPLE * 5 // (count * 4) - 2**63) if count > 2 * SAMPLE else rows
+    sample = chosen.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vector").collect() or rows.limit(SAMPLE).select("vector").collect()
+    sample = np.array([row[0] for row in sample], float)
+    tree = fit_tree(sample, max(16, LEAF_ROWS * len(sample) // count))
+    shared = spark.sparkContext.broadcast((tree, paths(tree)))
 
     def sort_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaves_of(tree.value, _matrix(batch.column(1).to_pylist())))], ["vec_id", "vector", "leaf"])
-
-    rows = materialize(spark, rows.mapInArrow(sort_in, "vec_id long, vector array<double>, leaf long"), "sorted-vectors")
-    sizes = dict(rows.groupBy("leaf").count().collect())  # no more leaves than rows in the sample
+            for at in range(0, batch.num_rows, WALKS):
+                part = batch.slice(at, WALKS)
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(leaves_of(shared.value[0], _matrix(part.column(1))))], ["vec_id", "vector", "leaf"])
+
+    rows = materialize(spark, rows.mapInArrow(sort_in, f"vec_id long, vector {kind}, leaf long"), "sorted-vectors")
+    sizes = np.zeros(len(tree.leaf), np.int64)
+    for leaf, n in rows.groupBy("leaf").count().collect():  # no more leaves than rows in the sample
+        sizes[leaf] = n
     queries = rows.where(is_query).select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"))
 
     # the leaves in which an exact search finds the neighbours of some queries
     trials = queries.orderBy(F.xxhash64("query_id", F.lit(1)), "query_id").limit(TRIALS).collect()
     if not trials:
         return empty
-    trial_ids, trial_rows = np.array([x.query_id for x in trials]), _matrix(x.query for x in trials)
+    trial_ids, trial_rows = np.array([x.query_id for x in trials]), np.array([x.query for x in trials], float)
 
-    def exact(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if len(batch):
-                found = nearest(trial_rows, trial_ids, _matrix(batch["vector"]), batch["vec_id"].to_numpy(), k)
-                yield found.merge(batch[["vec_id", "leaf"]].drop_duplicates("vec_id"), on="vec_id")
+            if batch.num_rows:
+                ids = batch.column(0).to_numpy()
+                found = nearest(trial_rows, trial_ids, _matrix(batch.column(1)), ids, k)
+                leaves = pd.DataFrame({"vec_id": ids, "leaf": batch.column(2).to_numpy()}).drop_duplicates("vec_id")
+                yield pa.RecordBatch.from_pandas(found.merge(leaves, on="vec_id"), preserve_index=False)
 
-    truth = _search_top(rows.mapInPandas(exact, "query_id long, vec_id long, score double, leaf long"), k).select("query_id", "leaf").collect()
-    bins = {name: {leaf: i for i, leaf in enumerate(best_bins(tree.value, query))} for name, query in zip(trial_ids.tolist(), trial_rows, strict=True)}
+    truth = _search_top(rows.mapInArrow(exact, "query_id long, vec_id long, score double, leaf long"), k).select("query_id", "leaf").collect()
+    bins = dict(zip(trial_ids.tolist(), best_bins(tree, shared.value[1], trial_rows).argsort(1), strict=True))
     needed = np.sort([bins[row.query_id][row.leaf] + 1 for row in truth] or [1])
     visits = int(needed[min(len(needed) - 1, int(np.ceil(recall * len(needed))))])
 
-    def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # Leaf after leaf, the vectors are cut into blocks of equal size. A query goes once to each block
+    # with leaves it visits, so neither its copies nor its results grow with the number of leaves.
+    before = np.cumsum(sizes) - sizes
+    most = max(1, BLOCK_BYTES // (8 * sample.shape[1]))
+    size = min(most, -(-count // BLOCKS))
+    blocks = -(-count // size)
+    first, last = before // size, (before + np.maximum(sizes, 1) - 1) // size
+    spans = [np.flatnonzero((first <= block) & (block <= last) & (sizes > 0)) for block in range(blocks)]
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree, ways = shared.value
+        for batch in batches:
+            for at in range(0, batch.num_rows, WALKS):
+                part = batch.slice(at, WALKS)
+                order = best_bins(tree, ways, _matrix(part.column(1)))
+                seen = np.cumsum(sizes[order], 1) - sizes[order]
+                visited = np.zeros(order.shape, bool)
+                np.put_along_axis(visited, order, (np.arange(order.shape[1]) < visits) | (seen <= k), 1)
+                for block, leaves in enumerate(spans):
+                    here = visited[:, leaves]
+                    who = np.flatnonzero(here.any(1))
+                    if len(who):
+                        bits = pa.array([row.tobytes() for row in np.packbits(here[who], axis=1)], pa.binary())
+                        asked = part.take(pa.array(who))
+                        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(who), block)), *asked.columns, pa.array(np.zeros(len(who), np.int64)), bits], names)
+
+    names = ["block", "vec_id", "vector", "leaf", "visits"]
+    probes = queries.mapInArrow(probe, f"block long, vec_id long, vector {kind}, leaf long, visits binary")
+    starts = spark.createDataFrame(list(zip(range(len(sizes)), before.tolist(), sizes.tolist(), strict=True)), "leaf long, before long, size long")
+    place = F.col("before") + F.pmod(F.xxhash64("vec_id"), "size")
+    dealt = rows.join(F.broadcast(starts), "leaf").select(F.floor(place / size).alias("block"), "vec_id", "vector", "leaf", F.lit(None).cast("binary").alias("visits"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, held, block = -1, [], None
         for batch in batches:
-            out = []
-            for name, query in zip(batch["query_id"], batch["query"], strict=True):
-                seen = 0
-                for i, leaf in enumerate(best_bins(tree.value, query)):
-                    if i >= visits and seen > k:
-                        break
-                    seen += sizes.get(leaf, 0)
-                    if leaf in sizes:
-                        out.append((name, query, leaf))
-            yield pd.DataFrame(out, columns=["query_id", "query", "leaf"])
-
-    probes = queries.mapInPandas(probe, "query_id long, query array<double>, leaf long")
-    # a leaf with many vectors or queries is compared in blocks: each block of vectors with each block of queries
-    loads = [(leaf, -(-n // BLOCK)) for leaf, n in sizes.items()]
-
-    def dealt(table: DataFrame, key: str, own: str, other: str) -> DataFrame:
-        load = spark.createDataFrame(loads, "leaf long, parts int")
-        return table.join(F.broadcast(load), "leaf").withColumn(own, F.pmod(F.hash(key), "parts")).withColumn(other, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-
-    cell = ["leaf", "row_part", "query_part"]
-    left = dealt(rows, "vec_id", "row_part", "query_part").groupBy(*cell)
-    right = dealt(probes, "query_id", "query_part", "row_part").groupBy(*cell)
-
-    def compare(some: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        if not len(some) or not len(asked):
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        return nearest(_matrix(asked["query"]), asked["query_id"].to_numpy(), _matrix(some["vector"]), some["vec_id"].to_numpy(), k)
-
-    found = left.cogroup(right).applyInPandas(compare, "query_id long, vec_id long, score double")
+            numbers, asked = batch.column(0).to_numpy(), batch.column(4).is_valid().to_numpy(zero_copy_only=False)
+            cuts = np.flatnonzero(np.diff(2 * numbers + asked)) + 1
+            for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(numbers)], strict=True):
+                if start == end:
+                    continue
+                if numbers[start] != number:
+                    number, held, block = numbers[start], [], None
+                part = batch.slice(start, end - start)
+                ids, vectors = part.column(1).to_numpy(), _matrix(part.column(2))
+                if not asked[start]:
+                    held.append((ids, part.column(3).to_numpy(), vectors))
+                    continue
+                if held:
+                    block, held = Block(*map(np.concatenate, zip(*held, strict=True)), k), []
+                if block is None:
+                    continue
+                leaves = spans[number]
+                bits = np.frombuffer(b"".join(part.column(4).to_pylist()), np.uint8).reshape(len(ids), -1)
+                visited = np.zeros((len(ids), len(sizes)), bool)
+                visited[:, leaves] = np.unpackbits(bits, axis=1, count=len(leaves))
+                for at in range(0, len(ids), QUERIES):
+                    found = block.search(vectors[at : at + QUERIES], ids[at : at + QUERIES], visited[at : at + QUERIES])
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, found)), ["query_id", "vec_id", "score"])
+
+    # in each block its vectors come first, then the queries
+    met = dealt.unionByName(probes).repartition(4 * blocks, "block").sortWithinPartitions("block", F.col("visits").isNotNull())
+    found = met.mapInArrow(compare, "query_id long, vec_id long, score double")
     return _search_top(found, k).select("query_id", "rank", "vec_id", "score")
 
 

@@ -13,7 +13,7 @@ from quarry.llm import language_model
 from quarry.llm.components import connected_components
 from quarry.llm.language_model import document_scores, score_texts
 from quarry.llm.near_duplicates import near_duplicates
-from quarry.llm.vector_search import search
+from quarry.llm.vector_search import Block, search
 
 SCHEMA = "doc_id long, text string, component string, band int"
 
@@ -180,6 +180,23 @@ def test_vector_search(spark):
     assert search(few.limit(0), "vec_id = 0").count() == 0
 
 
+def test_block_of_vectors_with_many_copies():
+    random = np.random.default_rng(2)
+    vectors = np.vstack([random.normal(size=(700, 6)), np.tile(random.normal(size=6) * 3, (3000, 1))])
+    ids, leaves = random.permutation(len(vectors)), np.r_[random.integers(0, 3, 700), np.full(3000, 1)]
+    block = Block(ids, leaves, vectors, 5)
+    assert len(block.ids) == 706
+    queries, visits = np.r_[:400, 3600:3700], random.random((500, 3)) < 0.6
+    found = defaultdict(list)
+    for query, row, score in zip(*block.search(vectors[queries], ids[queries], visits), strict=True):
+        found[query].append((row, score))
+    for query, seen in zip(queries, visits, strict=True):
+        scores = np.einsum("ij,j->i", vectors, vectors[query])
+        near = [i for i in np.lexsort((ids, -scores.round(9))) if seen[leaves[i]] and i != query][:5]
+        assert [row for row, _ in found[ids[query]]] == ids[near].tolist()
+        assert np.allclose([score for _, score in found[ids[query]]], scores[near])
+
+
 def test_pipeline(spark, tmp_dir):
     dice = random.Random(3)
     good = {i: " ".join(prose(dice, 120)) for i in range(40)}
