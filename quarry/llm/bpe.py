@@ -17,8 +17,9 @@ import codecs
 import os
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import pyarrow as pa
 import regex
@@ -42,6 +43,35 @@ def read_ranks(data: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, data.splitlines()) if token}
 
 
+class State(dict):
+    """The states after each next byte; ``ends`` are the tokens that end here, the longest first: length, id, followers."""
+
+    __slots__ = ("ends", "make", "text")
+
+    def __init__(self, text: bytes, ends: list[tuple[int, int, Follows]], make: Callable[[bytes, int], State]) -> None:
+        super().__init__()
+        self.text, self.ends, self.make = text, ends, make
+
+    def __missing__(self, byte: int) -> State:
+        state = self[byte] = self.make(self.text, byte)
+        return state
+
+
+class Follows(dict):
+    """Whether one token may stand after each other token; it may begin a text (-1)."""
+
+    __slots__ = ("judge", "token")
+
+    def __init__(self, token: int, judge: Callable[[int, int], bool]) -> None:
+        super().__init__({-1: True})
+        self.token, self.judge = token, judge
+
+    def __missing__(self, before: int) -> bool:
+        allowed = self.judge(before, self.token)
+        self[before] = allowed
+        return allowed
+
+
 class Transducer:
     """Encodes byte strings. States, steps and pairs of tokens are worked out when first needed.
 
@@ -55,8 +85,10 @@ class Transducer:
         self.longest = max(map(len, ranks), default=1)
         self.beginnings = {token[:i] for token in ranks for i in range(len(token))}
         self.edges: dict[int, dict[int, list[tuple[int, bytes]]]] = {0: {}, -1: {}}
-        self.pairs: dict[tuple[int, int], bool] = {}
-        self.steps: dict[tuple[bytes, int], tuple[bytes, list[tuple[int, int]]]] = {}
+        self.follows: dict[int, Follows] = {}
+        self.pairs = 0
+        self.states: dict[tuple[bytes, bytes], State] = {}
+        self.start = State(b"", [], self._step)
 
     def merge(self, text: bytes, until: int = 1) -> list[bytes]:
         """The parts of a short text after its merges, the lowest rank first, while there are more than ``until``."""
@@ -102,56 +134,73 @@ class Transducer:
             else:
                 j += 1
 
-    def _step(self, state: bytes, byte: int) -> tuple[bytes, list[tuple[int, int]]]:
-        """The longest beginning of a token that the text now ends in, and the tokens (length, id) that end here."""
+    def _judge(self, before: int, token: int) -> bool:
+        """``_follows`` for a pair that is not remembered; all pairs are forgotten when there are too many."""
+        if self.pairs >= self.limit:
+            self.pairs = 0
+            for known in self.follows.values():
+                known.clear()
+                known[-1] = True
+        self.pairs += 1
+        return self._follows(before, token)
+
+    def _step(self, state: bytes, byte: int) -> State:
+        """The state after ``byte``: the longest beginning of a token that the text now ends in, and the tokens that end here."""
         text = state + bytes([byte])
         ends = [text[i:] for i in range(len(text))]
-        found = next((end for end in ends if end in self.beginnings), b""), [(len(end), self.ranks[end]) for end in ends if end in self.ranks]
-        self.steps[state, byte] = found
-        return found
-
-    def encode(self, text: bytes) -> Iterator[int]:
-        """The token ids of ``text``, each as soon as it is certain."""
-        steps, pairs = self.steps, self.pairs
-        state, done = b"", 0
-        last: list[tuple[int, int]] = [(0, -1)]  # for each place from ``done`` on: length and id of the token that ends there
-        for place, byte in enumerate(text, 1):
-            state, ends = steps.get((state, byte)) or self._step(state, byte)
-            for length, token in ends:
-                before = last[place - length - done][1] if place - length >= done else -2
-                if before == -2:
-                    continue
-                if before == -1:
-                    break
-                allowed = pairs.get((before, token))
-                if allowed is None:
-                    if len(pairs) >= self.limit:
-                        pairs.clear()
-                    allowed = pairs[before, token] = self._follows(before, token)
-                if allowed:
+        found = next((end for end in ends if end in self.beginnings), b"")
+        tokens = [end for end in ends if end in self.ranks]
+        # the longest token holds all others that end here
+        key = found, tokens[0]
+        if key not in self.states:
+            ids = [(len(end), self.ranks[end]) for end in tokens]
+            self.states[key] = State(found, [(length, token, self.follows.setdefault(token, Follows(token, self._judge))) for length, token in ids], self._step)
+        return self.states[key]
+
+    def encode_short(self, text: bytes) -> list[int]:
+        """The token ids of a text that may be held whole."""
+        return self._back(self._walk(text, self.start, [(0, -1)])[1])
+
+    @staticmethod
+    def _walk(text: bytes, state: State, last: list[tuple]) -> tuple[State, list[tuple]]:
+        """Add to ``last`` the token that ends at each place of ``text``, with its length first."""
+        place = len(last)
+        for byte in text:
+            state = state[byte]
+            for end in state.ends:
+                length, token, follows = end
+                if length <= place and follows[last[place - length][1]]:
                     break
-            last.append((length, token))
-            if place - done >= 4 * self.longest:
-                # later tokens begin where ``state`` does or after it; what all ways back from there share is certain
-                open_places = set(range(place - len(state), place + 1))
-                while len(open_places) > 1:
-                    latest = max(open_places)
-                    open_places.remove(latest)
-                    open_places.add(max(done, latest - last[latest - done][0]))
-                (certain,) = open_places
-                yield from self._back(last, certain - done)
-                last, done = last[certain - done :], certain
-        yield from self._back(last, len(last) - 1)
+            last.append(end)
+            place += 1
+        return state, last
+
+    def encode(self, text: Iterable[int]) -> Iterator[int]:
+        """The token ids of the bytes ``text``, each as soon as it is certain."""
+        state, last, text = self.start, [(0, -1)], iter(text)
+        while piece := bytes(islice(text, 4 * self.longest)):
+            state, last = self._walk(piece, state, last)
+            # later tokens begin where ``state`` does or after it; what all ways back from there share is certain
+            open_places = set(range(max(0, len(last) - 1 - len(state.text)), len(last)))
+            while len(open_places) > 1:
+                latest = max(open_places)
+                open_places.remove(latest)
+                open_places.add(max(0, latest - last[latest][0]))
+            (certain,) = open_places
+            yield from self._back(last[: certain + 1])
+            last = last[certain:]
+        yield from self._back(last)
 
     @staticmethod
-    def _back(last: list[tuple[int, int]], place: int) -> list[int]:
-        """The tokens between the first place and ``place``."""
-        out = []
+    def _back(last: list[tuple]) -> list[int]:
+        """The tokens from the first place to the last."""
+        out, place = [], len(last) - 1
         while place > 0:
-            length, token = last[place]
-            out.append(token)
-            place -= length
-        return out[::-1]
+            end = last[place]
+            out.append(end[1])
+            place -= end[0]
+        out.reverse()
+        return out
 
 
 class TextEncoder:
@@ -160,12 +209,18 @@ class TextEncoder:
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.transducer = Transducer(ranks)
         self.split_ascii, self.split = re.compile(SPLIT_ASCII).findall, regex.compile(SPLIT).findall
-        self.parts, self.words = Remembered(self._part), Remembered(lambda word: self._several(" " + word))
+        self.parts, self.words = Remembered(self._part), Remembered(self._word)
 
     def _part(self, part: str) -> bytes:
         data = part.encode()
         whole = self.transducer.ranks.get(data)
-        return array("I", self.transducer.encode(data) if whole is None else (whole,)).tobytes()
+        if whole is not None:
+            return array("I", (whole,)).tobytes()
+        return array("I", self.transducer.encode_short(data) if len(data) < 4 * self.transducer.longest else self.transducer.encode(data)).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        # letters alone are never split
+        return self.parts[" " + word] if word.isascii() and word.isalpha() else self._several(" " + word)
 
     def _several(self, text: str) -> bytes:
         return b"".join(map(self.parts.__getitem__, (self.split_ascii if text.isascii() else self.split)(text)))

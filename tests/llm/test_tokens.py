@@ -50,6 +50,12 @@ def test_long_runs_are_emitted_before_their_end(ranks):
     assert len(read) <= 4 * transducer.longest
 
 
+def test_short_and_long_texts_and_few_remembered_pairs_give_the_same_ids(ranks):
+    text = b"the cat sat on theinganderhouse " * 60
+    transducer = bpe.Transducer(ranks)
+    assert list(transducer.encode(text)) == transducer.encode_short(text) == bpe.Transducer(ranks, limit=5).encode_short(text)
+
+
 def test_decoding_waits_for_the_rest_of_a_character(ranks):
     tokens = {rank: token for token, rank in ranks.items()}
     ids = [ranks[bytes([byte])] for byte in "a€😀".encode()]
